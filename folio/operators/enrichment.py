@@ -13,6 +13,7 @@ from folio.functions.ratings import valid_rating
 from folio.functions.text import char_count, normalize_text
 from folio.functions.votes import helpful_ratio, votes_matched
 from folio.operators.group_stats import MAX_BROADCAST_ROWS, attach_by_key
+from folio.operators.parallelism import spread
 
 # Output columns of the enriched table, in order.
 ENRICHED_COLUMNS = [
@@ -79,7 +80,7 @@ def enrich(reviews: DataFrame, as_of: dt.date | str | None = None,
     (null-safe), broadcast when the statistics are small enough.
     """
     keep = list(keep or [])
-    rows = row_features(reviews, as_of, keep)
+    rows = row_features(spread(reviews), as_of, keep)
     out = attach_by_key(rows, item_group_stats(rows), "asin", max_broadcast_rows)
     out = attach_by_key(out, reviewer_group_stats(rows), "reviewerID", max_broadcast_rows)
     return out.select(*keep, *ENRICHED_COLUMNS)

@@ -10,6 +10,7 @@ from folio.functions.ratings import filled_length, has_summary, is_extreme_ratin
 from folio.functions.text import char_count, strip_markup_text, symbol_count, word_count
 from folio.operators.filters import filter_valid_reviews
 from folio.operators.group_stats import MAX_BROADCAST_ROWS, attach_by_key, rating_stats
+from folio.operators.parallelism import spread
 
 TEXT_FEATURE_COLUMNS = ["rating", "clean_text", "text_length", "word_count",
                         "exclamation_count", "question_count", "review_month"]
@@ -21,7 +22,7 @@ def text_features(reviews: DataFrame) -> DataFrame:
     Keeps rows with text over 10 characters and a rating; every input
     column passes through.
     """
-    valid = filter_valid_reviews(reviews)
+    valid = filter_valid_reviews(spread(reviews))
     with_clean = valid.select("*", rating_label("overall").alias("rating"),
                               strip_markup_text("reviewText").alias("clean_text"))
     return with_clean.select(

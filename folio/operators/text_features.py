@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from folio.operators.parallelism import spread
 from folio.operators.stop_words import ENGLISH_STOP_WORDS_318, spark_english_stop_words
 
 NUM_HASH_BUCKETS = 10_000
@@ -103,17 +104,19 @@ def word_terms(df: DataFrame, text_col: str = "reviewText", ngrams: int = 2,
 
 
 def term_statistics(docs: DataFrame, terms_col: str = "terms") -> DataFrame:
-    """``doc_freq`` and ``total_count`` per term.
+    """``doc_freq`` and ``total_count`` per term in one pass.
 
-    Two aggregations over exploded terms (per-row distinct terms for
-    document frequency), each partially aggregated on the map side so
-    frequent terms never concentrate raw rows in one task.
+    Each row emits (term, 1, 0) per occurrence and (term, 0, 1) per
+    distinct term; one aggregation, partially combined on the map side,
+    sums both, so frequent terms never concentrate raw rows in one task.
     """
-    total = (docs.select(F.explode(terms_col).alias("term"))
-             .groupBy("term").agg(F.count(F.lit(1)).alias("total_count")))
-    freq = (docs.select(F.explode(F.array_distinct(terms_col)).alias("term"))
-            .groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq")))
-    return freq.join(total, "term")
+    occurrences = F.transform(F.col(terms_col), lambda t: F.struct(t.alias("term"), F.lit(1).alias("n"),
+                                                                    F.lit(0).alias("d")))
+    presence = F.transform(F.array_distinct(F.col(terms_col)),
+                           lambda t: F.struct(t.alias("term"), F.lit(0).alias("n"), F.lit(1).alias("d")))
+    return (docs.select(F.inline(F.concat(occurrences, presence)))
+            .groupBy("term")
+            .agg(F.sum("d").cast("bigint").alias("doc_freq"), F.sum("n").cast("bigint").alias("total_count")))
 
 
 def fit_vocabulary(docs: DataFrame, min_df: int, max_features: int, terms_col: str = "terms") -> DataFrame:
@@ -178,7 +181,7 @@ def fit_tfidf(docs: DataFrame, preset: VocabularyPreset = RATING_PRESET, text_co
     """Fit vocabulary and idf on ``docs`` (each row a document, repeats
     counted). Returns the vectoriser, the vocabulary table and its frozen
     form."""
-    with_terms = word_terms(docs.select(text_col), text_col, preset.ngrams, stop_words)
+    with_terms = word_terms(spread(docs.select(text_col)), text_col, preset.ngrams, stop_words)
     vocab_df = fit_vocabulary(with_terms, preset.min_df, preset.max_features)
     vocab = collect_vocabulary(vocab_df, docs.count())
     return tfidf_vectoriser(vocab, text_col, preset.ngrams, stop_words), vocab_df, vocab

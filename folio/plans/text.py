@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from folio.functions.ratings import rating_label
 from folio.operators import sampling
 from folio.operators.filters import filter_valid_reviews
+from folio.operators.parallelism import spread
 from folio.operators.review_features import text_features
 from folio.operators.text_features import (
     FALLBACK_PRESET,
@@ -30,7 +31,7 @@ PRESETS = {"rating": RATING_PRESET, "sentiment": SENTIMENT_PRESET, "fallback": F
 
 
 def _valid_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return filter_valid_reviews(read_reviews(spark, tables_dir))
+    return filter_valid_reviews(spread(read_reviews(spark, tables_dir)))
 
 
 # Vocabulary TF-IDF ---------------------------------------------------------
