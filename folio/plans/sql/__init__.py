@@ -10,7 +10,15 @@ from importlib import resources
 
 
 def load(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The statement for ``name``. ``{stop_words}`` stands for the English
+    stop list of the word tokeniser, as a SQL list literal."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    if "{stop_words}" in text:
+        from folio.operators.stop_words import ENGLISH_STOP_WORDS_318
+
+        words = ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS_318)
+        text = text.replace("{stop_words}", f"[{words}]")
+    return text
 
 
 def available() -> list[str]:

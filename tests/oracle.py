@@ -29,6 +29,8 @@ def _norm(v):
         if math.isnan(v):
             return "NaN"
         return round(v, 9)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):

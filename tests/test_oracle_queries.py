@@ -2,7 +2,7 @@
 
 import pytest
 
-from folio.plans import requests, reviews, runs
+from folio.plans import requests, reviews, runs, text
 from folio.plans.sql import load
 from tests.oracle import assert_same
 
@@ -37,3 +37,19 @@ QUERIES = {
 def test_query_matches_sql(spark, data_root, name, folder):
     tables = f"{data_root}/{folder}"
     assert_same(QUERIES[name](spark, tables), tables, load(name))
+
+
+TEXT_QUERIES = {
+    "tokenize_words": text.tokenize_words,
+    "word_ngrams": text.word_ngrams,
+    "fit_vocabulary": text.fit_vocabulary,
+    "balanced_class_weights": text.balanced_class_weights,
+    "tfidf_fit_transform": text.tfidf_fit_transform,
+}
+
+
+@pytest.mark.parametrize("name", sorted(TEXT_QUERIES))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_text_query_matches_sql(spark, data_root, name, folder):
+    tables = f"{data_root}/{folder}"
+    assert_same(TEXT_QUERIES[name](spark, tables), tables, load(name))
