@@ -17,22 +17,36 @@ def top_k(df: DataFrame, k: int, order: list[Column], position: str = "position"
     return head.withColumn(position, F.row_number().over(Window.orderBy(*order)))
 
 
-def with_global_position(df: DataFrame, order: list[Column], position: str = "position") -> DataFrame:
-    """1-based position of every row in a total ``order``.
-
-    A range-partitioned sort keeps the work spread across tasks; each row's
-    position is its partition's offset plus its place inside the partition.
-    The offsets table has one row per partition, so broadcasting it is safe.
-    ``order`` must be total (end with a unique column) for repeatable output.
+def with_group_position(df: DataFrame, group_cols: list[str], order: list[Column],
+                        position: str = "position", max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """1-based position of every row within its group, in a total ``order``.
+
+    Rows are sorted by group and order with range partitioning, so even a
+    group holding most rows is spread over many tasks. Each (partition,
+    group) segment is counted; a row's position is the size of its group's
+    earlier segments plus its place inside its own. The segments table has
+    at most partitions + groups rows; it is broadcast when that is small.
+    ``order`` must end with a unique column for repeatable output, and
+    group keys must be non-null.
     """
-    # Checkpointed so both uses below see the same partitions and ids.
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    part = F.shiftright(F.col("_mid"), 33)
-    offsets = (ordered.groupBy(part.alias("_part"))
-               .agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-               .withColumn("_before",
-                           F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-                               Window.unboundedPreceding, -1)), F.lit(0))))
-    joined = ordered.join(F.broadcast(offsets), part == F.col("_part"))
+    # Checkpointed so every use below sees the same partitions and ids.
+    ordered = (df.orderBy(*[F.col(c) for c in group_cols], *order)
+               .withColumn("_mid", F.monotonically_increasing_id())
+               .checkpoint(eager=True)
+               .withColumn("_part", F.shiftright(F.col("_mid"), 33)))
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    segments = (ordered.groupBy("_part", *group_cols)
+                .agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+                .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+                .drop("_n")
+                .checkpoint(eager=True))
+    right = F.broadcast(segments) if segments.count() <= max_broadcast_rows else segments
+    joined = ordered.join(right, ["_part", *group_cols])
     return (joined.withColumn(position, (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("int"))
-            .drop("_mid", "_part", "_n", "_first", "_before"))
+            .drop("_mid", "_part", "_first", "_before"))
+
+
+def with_global_position(df: DataFrame, order: list[Column], position: str = "position") -> DataFrame:
+    """1-based position of every row in a total ``order``, without
+    funnelling the rows through one task (see :func:`with_group_position`)."""
+    return with_group_position(df, [], order, position)

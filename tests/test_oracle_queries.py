@@ -53,3 +53,19 @@ TEXT_QUERIES = {
 def test_text_query_matches_sql(spark, data_root, name, folder):
     tables = f"{data_root}/{folder}"
     assert_same(TEXT_QUERIES[name](spark, tables), tables, load(name))
+
+
+def test_group_positions_spread_over_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from folio.operators.ranking import with_group_position
+
+    # One hot group with most rows, several small ones.
+    rows = [("hot", i) for i in range(500)] + [(f"g{i % 7}", i) for i in range(60)]
+    df = spark.createDataFrame(rows, "g string, v int").repartition(9)
+    got = {(r.g, r.v): r.pos for r in with_group_position(df, ["g"], [F.col("v").asc()], "pos").collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        for i, v in enumerate(sorted(v for gg, v in rows if gg == g), start=1):
+            expected[(g, v)] = i
+    assert got == expected
