@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from folio.functions.dates import review_month
 from folio.functions.ratings import filled_length, has_summary, is_extreme_rating, rating_label, sentiment_label

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import sampling
-from folio.operators.review_features import TEXT_FEATURE_COLUMNS, recommendation_features, text_features
+from folio.operators.review_features import recommendation_features, text_features
 from folio.plans.modeling import save_sentiment_run, train_hashed, train_sentiment
 from folio.plans.reviews import DEFAULT_AS_OF, enrich_reviews
 from folio.session import output_path
@@ -105,6 +105,3 @@ def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(source).alias("loaded_from"))
     return after
 
-
-__all__ = ["TEXT_FEATURE_COLUMNS", "csv_preview_export", "enrich_train_and_featurize", "model_round_trip",
-           "profile_and_train"]
