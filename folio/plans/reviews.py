@@ -22,7 +22,7 @@ from folio.session import output_path
 from folio.sources.sinks import write_parquet
 from folio.sources.tables import read_reviews
 
-# Reference date for "days since review" in published tables, so reruns agree.
+# Fixed as-of date for "days since review" in published tables, so reruns agree.
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
 

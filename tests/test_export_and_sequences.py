@@ -31,7 +31,7 @@ def test_preview_round_trip_keeps_text(spark):
     assert os.path.isdir(os.path.join(folder, "features")) and os.path.isdir(os.path.join(folder, "preview"))
 
 
-def _reference_pieces(text, vocab):
+def _direct_pieces(text, vocab):
     """Straightforward BERT basic tokenisation + greedy WordPiece."""
     out = []
     cleaned = []
@@ -83,7 +83,7 @@ def _reference_pieces(text, vocab):
     return out
 
 
-def test_encoding_matches_reference(spark, sf001):
+def test_encoding_matches_direct_wordpiece(spark, sf001):
     vocab = {r.token: r.token_id for r in spark.read.parquet(f"{sf001}/subword_vocab.parquet").collect()}
     # Made-up review texts with accents, punctuation, CJK, control characters and a very long word.
     texts = ["Café <b>Don't</b> stop!!", "Straße naïve 東京 review\ttext", "x" * 150 + " ok",
@@ -91,7 +91,7 @@ def test_encoding_matches_reference(spark, sf001):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "_c0 long, reviewText string")
     got = {r._c0: (r.input_ids, r.attention_mask) for r in encode_sequences(df, vocab, max_length=16).collect()}
     for i, t in enumerate(texts):
-        body = _reference_pieces(t, vocab)[:14]
+        body = _direct_pieces(t, vocab)[:14]
         ids = [vocab["[CLS]"]] + body + [vocab["[SEP]"]]
         ids += [vocab["[PAD]"]] * (16 - len(ids))
         assert got[i][0] == ids, (t, got[i][0], ids)
