@@ -11,7 +11,10 @@ from folio.streaming import landing as landing_stream
 
 
 def _rows(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    def norm(v):
+        return round(v, 9) if isinstance(v, float) else v
+    return sorted((tuple(norm(v) for v in r) for r in df.select(*cols).collect()),
+                  key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
 def test_score_stream_equals_batch_and_restarts(spark, sf001):
@@ -46,10 +49,37 @@ def test_incremental_merge_equals_full_enrichment(spark, sf001):
     files = read_table(spark, sf001, "review_files")
     assert landing_stream.merge_new_files(spark, files, root, "2025-01-01", files_per_batch=1, max_batches=1) == 1
     # A restart picks up where the first run stopped.
-    landing_stream.merge_new_files(spark, files, root, "2025-01-01", files_per_batch=1)
+    landing_stream.merge_new_files(spark, files, root, "2025-01-01", files_per_batch=2)
     merged = landing_stream.current_enriched(spark, root)
     full = landing.enrich_landed_review_files(spark, sf001, "2025-01-01")
     cols = ["source_path", "record_no", "asin", "asin_overall_avg", "reviewerID_overall_avg",
             "asin_total_votes_count", "reviewerID_helpful_ratio_avg"]
     assert _rows(merged, cols) == _rows(full, cols)
     assert landing_stream.merge_new_files(spark, files, root, "2025-01-01") == 0
+
+
+def test_relanded_file_replaces_its_rows(spark):
+    from datetime import datetime
+
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
+                           T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType())])
+    header = "asin,helpful,overall,reviewText,reviewTime,reviewerID,reviewerName,summary,unixReviewTime\n"
+    # Made-up export files; a.csv lands twice with different reviews.
+    a1 = (header + 'B1,"[1, 2]",5.0,great,,R1,,,1\nB2,,1.0,bad,,R2,,,2\n').encode()
+    a2 = (header + 'B1,"[0, 4]",2.0,meh,,R1,,,3\n').encode()
+    b = (header + 'B1,"[3, 3]",4.0,fine,,R2,,,4\n').encode()
+    first = [("/l/a.csv", datetime(2014, 8, 1), len(a1), bytearray(a1)),
+             ("/l/b.csv", datetime(2014, 8, 2), len(b), bytearray(b))]
+    root = os.path.join(tempfile.mkdtemp(prefix="reland-"), "state")
+    landing_stream.merge_new_files(spark, spark.createDataFrame(first, schema), root, "2025-01-01", files_per_batch=1)
+    later = first + [("/l/a.csv", datetime(2014, 8, 9), len(a2), bytearray(a2))]
+    # The listing now shows the newer copy of a.csv as well.
+    assert landing_stream.merge_new_files(spark, spark.createDataFrame(later, schema), root, "2025-01-01") == 1
+    got = {(r.source_path, r.asin): (r.overall, r.asin_overall_avg, r.asin_total_votes_count, r.reviewerID_overall_avg)
+           for r in landing_stream.current_enriched(spark, root).collect()}
+    assert got == {
+        ("/l/a.csv", "B1"): (2.0, 3.0, 2, 2.0),
+        ("/l/b.csv", "B1"): (4.0, 3.0, 2, 4.0),
+    }
