@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folio.functions.dates import month_start, review_date
@@ -162,9 +162,48 @@ def most_active_reviewers(spark: SparkSession, tables_dir: str, k: int = 100) ->
     return _most_reviewed(read_reviews(spark, tables_dir), "reviewerID", k)
 
 
+def item_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item and UTC calendar quarter of review: reviews, mean rating and
+    its change against the item's previous reviewed quarter.
+
+    Rows are first aggregated per (item, quarter) with map-side combining,
+    so the window that looks back one quarter sees at most one row per
+    quarter of an item, however popular the item is.
+    """
+    reviews = read_reviews(spark, tables_dir).filter(F.col("asin").isNotNull() & F.col("unixReviewTime").isNotNull())
+    quarter = F.trunc(review_date("unixReviewTime"), "quarter")
+    per_quarter = reviews.groupBy("asin", quarter.alias("quarter")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg(valid_rating("overall")).alias("avg_rating"))
+    w = Window.partitionBy("asin").orderBy("quarter")
+    prev = F.lag("avg_rating").over(w)
+    return per_quarter.select("asin", "quarter", "reviews", "avg_rating", prev.alias("prev_avg_rating"),
+                              (F.col("avg_rating") - prev).alias("rating_change"))
+
+
+def reviewer_activity_sessions(spark: SparkSession, tables_dir: str, gap_days: int = 30) -> DataFrame:
+    """Runs of one reviewer's activity: consecutive review days no more than
+    ``gap_days`` apart form a session, numbered from 1 per reviewer.
+
+    Reviews are first collapsed to one row per (reviewer, day), so the
+    session window handles at most one row per calendar day of a reviewer.
+    """
+    reviews = read_reviews(spark, tables_dir).filter(
+        F.col("reviewerID").isNotNull() & F.col("unixReviewTime").isNotNull())
+    r = valid_rating("overall")
+    days = reviews.groupBy("reviewerID", review_date("unixReviewTime").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(r).alias("rating_sum"), F.count(r).alias("rated"))
+    w = Window.partitionBy("reviewerID").orderBy("day")
+    starts = F.when(F.datediff("day", F.lag("day").over(w)) <= gap_days, F.lit(0)).otherwise(F.lit(1))
+    numbered = days.withColumn("session_no", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    return numbered.groupBy("reviewerID", "session_no").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        F.sum("n").cast("bigint").alias("reviews"),
+        (F.sum("rating_sum") / F.sum("rated")).alias("avg_rating"))
+
+
 __all__ = [
     "DEFAULT_AS_OF", "VOTES_PATTERN", "blank_markup_text", "drop_null_text", "enrich_reviews",
-    "filter_valid_reviews", "helpfulness_by_rating", "item_rating_summary", "item_stats",
+    "filter_valid_reviews", "helpfulness_by_rating", "item_rating_drift", "reviewer_activity_sessions", "item_rating_summary", "item_stats",
     "length_by_rating", "monthly_rating_trend", "most_active_reviewers", "rating_distribution",
     "recommendation_features", "review_text_features", "reviewer_stats", "text_length_stats",
     "top_reviewed_items",

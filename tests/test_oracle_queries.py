@@ -23,6 +23,8 @@ QUERIES = {
     "helpfulness_by_rating": reviews.helpfulness_by_rating,
     "top_reviewed_items": reviews.top_reviewed_items,
     "most_active_reviewers": reviews.most_active_reviewers,
+    "item_rating_drift": reviews.item_rating_drift,
+    "reviewer_activity_sessions": reviews.reviewer_activity_sessions,
     "validate_scoring_input": requests.validate_scoring_input,
     "request_validation_summary": requests.request_validation_summary,
     "run_leaderboard": runs.run_leaderboard,
