@@ -10,14 +10,15 @@ from importlib import resources
 
 
 def load(name: str) -> str:
-    """The statement for ``name``. ``{stop_words}`` stands for the English
-    stop list of the word tokeniser, as a SQL list literal."""
+    """The statement for ``name``. ``{stop_words}`` and ``{spark_stop_words}``
+    stand for the two English stop lists, as SQL list literals."""
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
-    if "{stop_words}" in text:
-        from folio.operators.stop_words import ENGLISH_STOP_WORDS_318
+    from folio.operators.stop_words import ENGLISH_STOP_WORDS_318, SPARK_ENGLISH_STOP_WORDS
 
-        words = ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS_318)
-        text = text.replace("{stop_words}", f"[{words}]")
+    for name, words in (("{stop_words}", ENGLISH_STOP_WORDS_318), ("{spark_stop_words}", SPARK_ENGLISH_STOP_WORDS)):
+        if name in text:
+            literal = ", ".join("'" + w.replace("'", "''") + "'" for w in words)
+            text = text.replace(name, f"[{literal}]")
     return text
 
 

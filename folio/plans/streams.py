@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folio.plans.modeling import fit_fallback
 from folio.plans.reviews import DEFAULT_AS_OF
-from folio.session import output_path
+from folio.session import state_path
 from folio.sources.tables import read_table
 from folio.streaming import landing as landing_stream
 from folio.streaming import requests as request_stream
@@ -20,7 +20,7 @@ from folio.streaming import requests as request_stream
 
 def validate_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine invalid requests from the request feed, once per request."""
-    root = output_path(spark, "streams/validate_requests")
+    root = state_path(spark, "streams/validate_requests", tables_dir)
     stream = request_stream.request_stream(spark, tables_dir, "review_requests.parquet")
     request_stream.validate_requests(stream, f"{root}/quarantine", f"{root}/_checkpoint").awaitTermination()
     return request_stream.read_result(spark, f"{root}/quarantine")
@@ -29,7 +29,7 @@ def validate_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_review_stream(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Score valid requests from the feed with a loaded rating model
     (default: the fallback model fitted on the seed sentences)."""
-    root = output_path(spark, "streams/score_requests")
+    root = state_path(spark, "streams/score_requests", tables_dir)
     if model_path:
         model = PipelineModel.load(model_path)
     else:
@@ -42,7 +42,7 @@ def score_review_stream(spark: SparkSession, tables_dir: str, model_path: str |
 
 def rating_distribution_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count of landed reviews per star rating as files arrive."""
-    root = output_path(spark, "streams/rating_counts")
+    root = state_path(spark, "streams/rating_counts", tables_dir)
     stream = landing_stream.landing_stream(spark, tables_dir, binary_files=False, file_glob="review_files.parquet")
     landing_stream.count_ratings(stream, f"{root}/counts", f"{root}/quarantine",
                                  f"{root}/_checkpoint").awaitTermination()
@@ -52,7 +52,7 @@ def rating_distribution_stream(spark: SparkSession, tables_dir: str) -> DataFram
 def enrich_new_landed_files(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                             files_per_batch: int = 50) -> DataFrame:
     """Merge pending landed files into the enriched table, batch by batch."""
-    root = output_path(spark, "incremental/enriched_landed")
+    root = state_path(spark, "incremental/enriched_landed", tables_dir)
     files = read_table(spark, tables_dir, "review_files")
     landing_stream.merge_new_files(spark, files, root, as_of, files_per_batch)
     return landing_stream.current_enriched(spark, root)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,6 +57,14 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{output_dir(spark)}/{name}"
 
 
+def state_path(spark: SparkSession, name: str, source: str) -> str:
+    """A folder for an incremental job's output and progress, one per input
+    source: rerunning on the same source resumes, another source starts
+    its own state."""
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return output_path(spark, f"{name}/{digest}")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder the cluster names, set only if missing."""
     sc = spark.sparkContext

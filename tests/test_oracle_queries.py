@@ -2,7 +2,7 @@
 
 import pytest
 
-from folio.plans import requests, reviews, runs, text
+from folio.plans import requests, reviews, runs, streams, text
 from folio.plans.sql import load
 from tests.oracle import assert_same
 
@@ -47,6 +47,8 @@ TEXT_QUERIES = {
     "fit_vocabulary": text.fit_vocabulary,
     "balanced_class_weights": text.balanced_class_weights,
     "tfidf_fit_transform": text.tfidf_fit_transform,
+    "hashed_tokens": text.hashed_tokens,
+    "validate_request_stream": streams.validate_request_stream,
 }
 
 
