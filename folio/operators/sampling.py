@@ -70,12 +70,27 @@ def sample_capped(df: DataFrame, cap: int = 100_000, seed: int = 42) -> DataFram
 
 def sample_exact(df: DataFrame, n: int = 50_000, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) rows, uniformly without replacement: the ``n``
-    rows with the smallest draw (a per-task top-n, then a merge)."""
+    rows with the smallest draw.
+
+    Rows whose draw is above a threshold that keeps comfortably more than
+    ``n`` rows in expectation are dropped first, so each task only holds its
+    few survivors while the smallest ``n`` are picked; if too few survive,
+    the threshold is lifted and the step repeated.
+    """
+    total = df.count()
+    if total <= n:
+        return df
     rows = with_occurrence(df)
     u = uniform(seed, "exact", df.columns + [OCCURRENCE])
     tie = F.xxhash64(F.lit(f"exact-tie:{seed}"), *[F.col(c) for c in df.columns + [OCCURRENCE]])
     ranked = rows.select("*", u.alias("_u"), tie.alias("_tie"))
-    return ranked.orderBy("_u", "_tie", OCCURRENCE).limit(n).select(*df.columns)
+    fraction = min(1.0, (n + 10 * math.sqrt(n) + 100) / total)
+    while True:
+        survivors = ranked.filter(F.col("_u") < F.lit(fraction)) if fraction < 1.0 else ranked
+        if fraction >= 1.0 or survivors.count() >= n:
+            break
+        fraction = min(1.0, fraction * 2)
+    return survivors.orderBy("_u", "_tie", OCCURRENCE).limit(n).select(*df.columns)
 
 
 def stratified_quotas(counts: dict[int, int], test_fraction: float = 0.2) -> dict[int, int]:
