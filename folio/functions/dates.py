@@ -42,3 +42,8 @@ def review_month(review_time) -> Column:
 def month_start(date_col) -> Column:
     """First day of the date's calendar month."""
     return F.trunc(_col(date_col), "month")
+
+
+def days_since_review(unix_seconds, as_of: dt.date | str | None = None) -> Column:
+    """Whole days from the review's UTC date to ``as_of``."""
+    return days_since(review_date(unix_seconds), as_of)

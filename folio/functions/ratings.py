@@ -60,3 +60,8 @@ def round_half_even(x, digits: int = 3) -> Column:
     scale = float(10 ** digits)
     scaled = F.round(_col(x) * F.lit(scale), 6)
     return F.bround(scaled, 0) / F.lit(scale)
+
+
+def filled_text_lengths(text="reviewText", summary="summary") -> list[Column]:
+    """``review_length`` and ``summary_length``, 0 for null."""
+    return [filled_length(text).alias("review_length"), filled_length(summary).alias("summary_length")]

@@ -56,3 +56,23 @@ def symbol_count(c, symbol: str) -> Column:
     """How often a single character occurs in the text."""
     col = _col(c)
     return F.length(col) - F.length(F.replace(col, F.lit(symbol), F.lit("")))
+
+
+def strip_html_text(c) -> Column:
+    """Alias of :func:`strip_markup_text`: tags removed, symbols spaced, lower-cased."""
+    return strip_markup_text(c)
+
+
+def raw_text_length(c) -> Column:
+    """Characters of the raw value; null stays null."""
+    return char_count(c)
+
+
+def clean_text_length(c) -> Column:
+    """Characters of the cleaned text."""
+    return char_count(strip_markup_text(c))
+
+
+def punctuation_counts(c) -> Column:
+    """``struct<exclamation_count, question_count>`` of the raw text."""
+    return F.struct(symbol_count(c, "!").alias("exclamation_count"), symbol_count(c, "?").alias("question_count"))

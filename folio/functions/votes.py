@@ -35,3 +35,9 @@ def helpful_ratio(helpful) -> Column:
     b = total_votes(helpful)
     return (F.when(b.isNull() | (b == 0), F.lit(0.0))
             .otherwise(a.cast("double") / b.cast("double")))
+
+
+def parse_votes(helpful) -> Column:
+    """``struct<helpful_votes, total_votes>`` from the first ``[a, b]``;
+    both null when nothing matches."""
+    return F.struct(helpful_votes(helpful).alias("helpful_votes"), total_votes(helpful).alias("total_votes"))

@@ -68,3 +68,29 @@ def rating_stats(df: DataFrame, key: str, prefix: str, rounded: bool = True) ->
 def mean_rating(overall: str = "overall") -> Column:
     """Mean rating ignoring null and NaN."""
     return F.avg(valid_rating(overall))
+
+
+def user_stats(rows: DataFrame) -> DataFrame:
+    """Rounded rating statistics per non-null reviewer (``user_*``)."""
+    return rating_stats(rows, "reviewerID", "user")
+
+
+def item_stats(rows: DataFrame) -> DataFrame:
+    """Rounded rating statistics per non-null item (``item_*``)."""
+    return rating_stats(rows, "asin", "item")
+
+
+def join_user_stats(rows: DataFrame, stats: DataFrame) -> DataFrame:
+    """Reviewer statistics on every row; null reviewers get nulls."""
+    return attach_by_key(rows, stats, "reviewerID", null_key_matches=False)
+
+
+def join_item_stats(rows: DataFrame, stats: DataFrame) -> DataFrame:
+    """Item statistics on every row; null items get nulls."""
+    return attach_by_key(rows, stats, "asin", null_key_matches=False)
+
+
+def stage_row_counts(df: DataFrame, flags: dict[str, Column]) -> DataFrame:
+    """One pass counting the rows that pass each stage, e.g.
+    ``{"rows_loaded": lit(True), "rows_clean": is_valid_review()}``."""
+    return df.agg(*[F.count_if(cond).alias(name) for name, cond in flags.items()])

@@ -66,13 +66,17 @@ def nonzero_weights(model: Transformer) -> int:
     return int((model.coefficients.toArray() != 0).sum())
 
 
+def prediction_confidence(scored: DataFrame) -> Column:
+    """Highest class probability, or 0.8 for models without probabilities."""
+    if "probability" in scored.columns:
+        return F.array_max(vector_to_array("probability")).cast("double")
+    return F.lit(DEFAULT_CONFIDENCE)
+
+
 def rating_scores(scored: DataFrame, offset: int = 1) -> DataFrame:
     """Add ``rating`` (class + offset, as double) and ``confidence`` (the top
     probability, or 0.8 for models without probabilities)."""
-    if "probability" in scored.columns:
-        conf = F.array_max(vector_to_array("probability"))
-    else:
-        conf = F.lit(DEFAULT_CONFIDENCE)
+    conf = prediction_confidence(scored)
     return scored.withColumn("rating", (F.col("prediction") + F.lit(offset)).cast("double")) \
                  .withColumn("confidence", conf.cast("double"))
 

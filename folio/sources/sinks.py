@@ -22,6 +22,11 @@ def write_parquet_compact(df: DataFrame, path: str, files: int = 1) -> str:
     return path
 
 
+def preview_rows(df: DataFrame, order_by: list, n: int = 1000) -> DataFrame:
+    """The first ``n`` rows by ``order_by``: a repeatable "any n rows"."""
+    return df.orderBy(*order_by).limit(n)
+
+
 def write_csv_preview(df: DataFrame, path: str, order_by: list[str], n: int = 1000) -> str:
     """Up to ``n`` rows as one CSV file with a header, in its own folder.
 
@@ -29,7 +34,7 @@ def write_csv_preview(df: DataFrame, path: str, order_by: list[str], n: int = 10
     Quotes are doubled, and leading or trailing white space is kept, so text
     survives a read back unchanged.
     """
-    preview = df.orderBy(*order_by).limit(n)
+    preview = preview_rows(df, order_by, n)
     (preview.coalesce(1).write.mode("overwrite")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("quoteAll", True)
