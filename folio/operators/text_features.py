@@ -196,6 +196,54 @@ def _entries_type(index_name: str, value_name: str) -> T.ArrayType:
     ]))
 
 
+def _entries_batches(vector_col: str, keep: list[str], index_name: str, value_name: str, out_col: str):
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    entry_type = pa.struct([pa.field(index_name, pa.int32()), pa.field(value_name, pa.float64())])
+
+    def convert(batches):
+        for batch in batches:
+            vec = batch.column(vector_col)
+            kinds = vec.field("type")
+            if vec.null_count == 0 and pc.all(pc.equal(kinds, 0)).as_py() is not False:
+                # All sparse: rebuild the lists from the flattened children.
+                idx = vec.field("indices")
+                val = vec.field("values")
+                lengths = pc.fill_null(pc.list_value_length(idx), 0)
+                offsets = pa.concat_arrays([pa.array([0], pa.int32()),
+                                            pc.cumulative_sum(lengths).cast(pa.int32())])
+                entries = pa.StructArray.from_arrays(
+                    [idx.flatten().cast(pa.int32()), val.flatten().cast(pa.float64())],
+                    fields=list(entry_type))
+                out = pa.ListArray.from_arrays(offsets, entries)
+            else:
+                rows = []
+                for v in vec.to_pylist():
+                    if v is None:
+                        rows.append(None)
+                    elif v["type"] == 0:
+                        rows.append([{index_name: i, value_name: x} for i, x in zip(v["indices"], v["values"])])
+                    else:
+                        rows.append([{index_name: i, value_name: x} for i, x in enumerate(v["values"]) if x != 0.0])
+                out = pa.array(rows, pa.list_(entry_type))
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + [out], keep + [out_col])
+
+    return convert
+
+
+def with_vector_entries(df: DataFrame, vector_col: str, out_col: str, index_name: str, value_name: str,
+                        keep: list[str]) -> DataFrame:
+    """``keep`` columns plus the vector as ``array<struct<index, value>>``
+    sorted by index. Sparse entries are kept as stored (explicit zeros
+    included); dense vectors list their non-zero entries. Built with Arrow
+    compute on whole batches, not per row."""
+    schema = T.StructType([df.schema[c] for c in keep] + [
+        T.StructField(out_col, _entries_type(index_name, value_name))])
+    return df.select(*keep, vector_col).mapInArrow(
+        _entries_batches(vector_col, keep, index_name, value_name, out_col), schema)
+
+
 def vector_entries(vector: str | Column, index_name: str, value_name: str) -> Column:
     """A sparse or dense vector as ``array<struct<index, value>>`` sorted by
     index. Sparse entries are kept as stored (including explicit zeros);

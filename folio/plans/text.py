@@ -21,7 +21,7 @@ from folio.operators.text_features import (
     fit_vocabulary as fit_vocab,
     hashed_tfidf_pipeline,
     hashed_token_stages,
-    vector_entries,
+    with_vector_entries,
     word_terms,
 )
 from folio.sources.tables import read_reviews, read_table
@@ -57,7 +57,7 @@ def fit_vocabulary(spark: SparkSession, tables_dir: str, preset: VocabularyPrese
 
 def _feature_entries(scored: DataFrame, key: str) -> DataFrame:
     ship_package(scored.sparkSession)
-    return scored.select(key, vector_entries("features", "term_index", "weight").alias("features"))
+    return with_vector_entries(scored, "features", "features", "term_index", "weight", [key])
 
 
 def tfidf_fit_transform(spark: SparkSession, tables_dir: str, preset: VocabularyPreset = RATING_PRESET) -> DataFrame:
@@ -102,14 +102,14 @@ def hashing_tf(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = PipelineModel(stages=hashed_tfidf_pipeline().getStages()[:3])
     out = model.transform(rows)
     ship_package(spark)
-    return out.select("_c0", vector_entries("tf_features", "bucket", "count").alias("tf"))
+    return with_vector_entries(out, "tf_features", "tf", "bucket", "count", ["_c0"])
 
 
 def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashed counts weighted by ln((n+1)/(df+1)), not normalised."""
     _, out = fit_hashed_features(_text_rows(spark, tables_dir))
     ship_package(spark)
-    return out.select("_c0", vector_entries("tfidf_features", "bucket", "weight").alias("tfidf"))
+    return with_vector_entries(out, "tfidf_features", "tfidf", "bucket", "weight", ["_c0"])
 
 
 def hashed_tfidf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,9 +117,11 @@ def hashed_tfidf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     four text counts."""
     _, out = fit_hashed_features(_text_rows(spark, tables_dir))
     ship_package(spark)
-    return out.filter(F.col("rating").isNotNull()).select(
-        "_c0", "rating", vector_entries("tfidf_features", "bucket", "weight").alias("tfidf"),
-        "text_length", "word_count", "exclamation_count", "question_count")
+    keep = ["_c0", "rating", "text_length", "word_count", "exclamation_count", "question_count"]
+    entries = with_vector_entries(out.filter(F.col("rating").isNotNull()), "tfidf_features", "tfidf",
+                                  "bucket", "weight", keep)
+    return entries.select("_c0", "rating", "tfidf", "text_length", "word_count", "exclamation_count",
+                          "question_count")
 
 
 # Sampling and splitting -------------------------------------------------------

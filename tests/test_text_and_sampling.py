@@ -138,3 +138,16 @@ def test_hashing_tf_counts_sum(spark, sf001):
         F.aggregate("tf", F.lit(0.0), lambda acc, x: acc + x["count"]).alias("s"),
         F.size("filtered_words").alias("n")).collect()
     assert all(r.s == r.n for r in joined)
+
+
+def test_vector_entries_keep_explicit_zeros(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from folio.operators.text_features import with_vector_entries
+
+    df = spark.createDataFrame([(1, Vectors.sparse(6, [1, 4], [0.0, 2.5])), (2, Vectors.sparse(6, [], [])),
+                                (3, Vectors.dense([0.0, 3.0, 0.0]))], ["k", "v"])
+    got = {r.k: [tuple(e) for e in r.e] for r in with_vector_entries(df, "v", "e", "i", "x", ["k"]).collect()}
+    assert got == {1: [(1, 0.0), (4, 2.5)], 2: [], 3: [(1, 3.0)]}
+    sparse_only = df.filter("k < 3").repartition(1)
+    assert {r.k: len(r.e) for r in with_vector_entries(sparse_only, "v", "e", "i", "x", ["k"]).collect()} == {1: 2, 2: 0}
