@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.ratings import round_half_even, valid_rating
+from folio.session import ensure_checkpoint_dir
 
 # Largest statistics table that is broadcast to every task. Above it the
 # join is a sort-merge join, whose skewed partitions adaptive execution splits.
@@ -19,7 +20,9 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing to the session's reliable checkpoint folder."""
+    """Cut lineage by writing to the session's reliable checkpoint folder
+    (the cluster's ``spark.checkpoint.dir``; a folder is set only if none is)."""
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

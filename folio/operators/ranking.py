@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from folio.operators.group_stats import materialize
+
 
 def top_k(df: DataFrame, k: int, order: list[Column], position: str = "position") -> DataFrame:
     """The first ``k`` rows by ``order`` with 1-based positions.
@@ -30,16 +32,15 @@ def with_group_position(df: DataFrame, group_cols: list[str], order: list[Column
     group keys must be non-null.
     """
     # Checkpointed so every use below sees the same partitions and ids.
-    ordered = (df.orderBy(*[F.col(c) for c in group_cols], *order)
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .checkpoint(eager=True)
-               .withColumn("_part", F.shiftright(F.col("_mid"), 33)))
+    ordered = materialize(df.orderBy(*[F.col(c) for c in group_cols], *order)
+                          .withColumn("_mid", F.monotonically_increasing_id())
+                          ).withColumn("_part", F.shiftright(F.col("_mid"), 33))
     earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     segments = (ordered.groupBy("_part", *group_cols)
                 .agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
                 .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-                .drop("_n")
-                .checkpoint(eager=True))
+                .drop("_n"))
+    segments = materialize(segments)
     right = F.broadcast(segments) if segments.count() <= max_broadcast_rows else segments
     joined = ordered.join(right, ["_part", *group_cols])
     return (joined.withColumn(position, (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("int"))
