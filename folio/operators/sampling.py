@@ -16,6 +16,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from folio.operators.group_stats import materialize
+
 OCCURRENCE = "_occurrence"
 # Copies expanded per task when a group of identical rows is large.
 COPIES_PER_CHUNK = 100_000
@@ -129,8 +131,10 @@ def stratified_split(df: DataFrame, label_col: str, test_fraction: float = 0.2,
     cols = df.columns + [OCCURRENCE]
     u = uniform(seed, "stratify", cols)
     tie = F.xxhash64(F.lit(f"stratify-tie:{seed}"), *[F.col(c) for c in cols])
-    drawn = rows.select("*", u.alias("_u"), tie.alias("_tie"),
-                        F.floor(u * buckets).cast("int").alias("_bucket"))
+    # Written once to the checkpoint folder: the draws are read twice below
+    # (bucket counts, then the assignment) without redoing the copy count.
+    drawn = materialize(rows.select("*", u.alias("_u"), tie.alias("_tie"),
+                                    F.floor(u * buckets).cast("int").alias("_bucket")))
 
     spark = df.sparkSession
     quota_df = spark.createDataFrame([(k, q) for k, q in quotas.items()], [label_col, "_quota"])
