@@ -201,9 +201,28 @@ def reviewer_activity_sessions(spark: SparkSession, tables_dir: str, gap_days: i
         (F.sum("rating_sum") / F.sum("rated")).alias("avg_rating"))
 
 
+def cross_edition_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews that appear under more than one item (the same reviewer, time
+    and text filed under another edition): one row per repeated review with
+    its items, in ascending order, and its number of rows.
+
+    The grouping key includes the text, so rows are combined on the map
+    side before the shuffle; a review copied very many times still reaches
+    the reduce side as one partial row per partition.
+    """
+    reviews = read_reviews(spark, tables_dir).filter(
+        F.col("reviewerID").isNotNull() & F.col("reviewText").isNotNull()
+        & F.col("unixReviewTime").isNotNull() & F.col("asin").isNotNull())
+    groups = reviews.groupBy("reviewerID", "unixReviewTime", "reviewText").agg(
+        F.array_sort(F.collect_set("asin")).alias("asins"), F.count(F.lit(1)).alias("rows"))
+    return (groups.filter(F.size("asins") > 1)
+            .select("reviewerID", "unixReviewTime", "reviewText", "asins",
+                    F.size("asins").alias("editions"), "rows"))
+
+
 __all__ = [
     "DEFAULT_AS_OF", "VOTES_PATTERN", "blank_markup_text", "drop_null_text", "enrich_reviews",
-    "filter_valid_reviews", "helpfulness_by_rating", "item_rating_drift", "reviewer_activity_sessions", "item_rating_summary", "item_stats",
+    "cross_edition_repeats", "filter_valid_reviews", "helpfulness_by_rating", "item_rating_drift", "reviewer_activity_sessions", "item_rating_summary", "item_stats",
     "length_by_rating", "monthly_rating_trend", "most_active_reviewers", "rating_distribution",
     "recommendation_features", "review_text_features", "reviewer_stats", "text_length_stats",
     "top_reviewed_items",

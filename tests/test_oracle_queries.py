@@ -25,6 +25,7 @@ QUERIES = {
     "most_active_reviewers": reviews.most_active_reviewers,
     "item_rating_drift": reviews.item_rating_drift,
     "reviewer_activity_sessions": reviews.reviewer_activity_sessions,
+    "cross_edition_repeats": reviews.cross_edition_repeats,
     "validate_scoring_input": requests.validate_scoring_input,
     "request_validation_summary": requests.request_validation_summary,
     "run_leaderboard": runs.run_leaderboard,
