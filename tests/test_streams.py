@@ -83,3 +83,30 @@ def test_relanded_file_replaces_its_rows(spark):
         ("/l/a.csv", "B1"): (2.0, 3.0, 2, 2.0),
         ("/l/b.csv", "B1"): (4.0, 3.0, 2, 4.0),
     }
+
+
+def test_merge_replay_after_interrupted_batch(spark, sf001, monkeypatch):
+    root = os.path.join(tempfile.mkdtemp(prefix="replay-"), "state")
+    files = read_table(spark, sf001, "review_files")
+    real = landing_stream._apply_deltas
+    calls = {"n": 0}
+
+    def failing(spark_, table, key, sums, delta, batch_no):
+        # Simulated crash: the second batch dies after its item sums were applied.
+        if batch_no == 1 and key == "reviewerID" and calls["n"] == 0:
+            calls["n"] += 1
+            raise RuntimeError("executor lost")
+        return real(spark_, table, key, sums, delta, batch_no)
+
+    monkeypatch.setattr(landing_stream, "_apply_deltas", failing)
+    try:
+        landing_stream.merge_new_files(spark, files, root, "2025-01-01", files_per_batch=1)
+    except RuntimeError:
+        pass
+    assert calls["n"] == 1
+    landing_stream.merge_new_files(spark, files, root, "2025-01-01", files_per_batch=1)
+    merged = landing_stream.current_enriched(spark, root)
+    full = landing.enrich_landed_review_files(spark, sf001, "2025-01-01")
+    cols = ["source_path", "record_no", "asin_overall_avg", "reviewerID_overall_avg",
+            "asin_total_votes_count", "reviewerID_helpful_ratio_avg"]
+    assert _rows(merged, cols) == _rows(full, cols)
