@@ -220,9 +220,22 @@ def cross_edition_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.size("asins").alias("editions"), "rows"))
 
 
+def item_editions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items grouped into works: items that share a repeated review (see
+    :func:`cross_edition_repeats`) are editions of one work, transitively.
+    One row per such item with the work id (its smallest asin) and the
+    number of editions of the work."""
+    from folio.operators.graph import connected_components, star_edges
+
+    comps = connected_components(star_edges(cross_edition_repeats(spark, tables_dir), "asins"))
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("editions"))
+    return comps.join(sizes, "component").select(F.col("node").alias("asin"), F.col("component").alias("work_id"),
+                                                 "editions")
+
+
 __all__ = [
     "DEFAULT_AS_OF", "VOTES_PATTERN", "blank_markup_text", "drop_null_text", "enrich_reviews",
-    "cross_edition_repeats", "filter_valid_reviews", "helpfulness_by_rating", "item_rating_drift", "reviewer_activity_sessions", "item_rating_summary", "item_stats",
+    "cross_edition_repeats", "filter_valid_reviews", "item_editions", "helpfulness_by_rating", "item_rating_drift", "reviewer_activity_sessions", "item_rating_summary", "item_stats",
     "length_by_rating", "monthly_rating_trend", "most_active_reviewers", "rating_distribution",
     "recommendation_features", "review_text_features", "reviewer_stats", "text_length_stats",
     "top_reviewed_items",

@@ -78,3 +78,26 @@ def test_inferred_types(spark):
     out = landing.csv_scan_inferred(spark, folder)
     types = dict(out.dtypes)
     assert types["overall"] == "double" and types["unixReviewTime"] == "string" and types["asin"] == "string"
+
+
+def test_connected_components_against_union_find(spark):
+    from folio.operators.graph import connected_components, star_edges
+
+    groups = [["b", "a"], ["c", "b"], ["d", "c"], ["x", "y", "z"], ["q", "p"], ["z", "w"], ["m", "n"]]
+    df = spark.createDataFrame([(g,) for g in groups], "asins array<string>")
+    got = {r.node: r.component for r in connected_components(star_edges(df, "asins")).collect()}
+    parent = {}
+
+    def find(v):
+        parent.setdefault(v, v)
+        while parent[v] != v:
+            v = parent[v]
+        return v
+
+    for g in groups:
+        for v in g[1:]:
+            ra, rb = find(g[0]), find(v)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+    expected = {v: min(u for u in parent if find(u) == find(v)) for v in parent}
+    assert got == expected

@@ -26,6 +26,7 @@ QUERIES = {
     "item_rating_drift": reviews.item_rating_drift,
     "reviewer_activity_sessions": reviews.reviewer_activity_sessions,
     "cross_edition_repeats": reviews.cross_edition_repeats,
+    "item_editions": reviews.item_editions,
     "validate_scoring_input": requests.validate_scoring_input,
     "request_validation_summary": requests.request_validation_summary,
     "run_leaderboard": runs.run_leaderboard,
