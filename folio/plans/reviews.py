@@ -14,7 +14,7 @@ from folio.functions.text import blank_markup_text as blank_markup
 from folio.functions.votes import VOTES_PATTERN, helpful_ratio, helpful_votes, total_votes, votes_matched
 from folio.operators import filters
 from folio.operators.enrichment import enrich
-from folio.operators.group_stats import rating_stats
+from folio.operators.group_stats import attach_by_key, rating_stats
 from folio.operators.ranking import top_k
 from folio.operators.review_features import recommendation_features as add_recommendation_features
 from folio.operators.review_features import text_features
@@ -233,9 +233,30 @@ def item_editions(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                  "editions")
 
 
+def work_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per work (editions grouped by :func:`item_editions`; an item with no
+    linked edition is a work of its own): editions, rows, reviews counted
+    once across editions (same reviewer, time and text), and the mean rating
+    and helpful ratio over those reviews."""
+    works = item_editions(spark, tables_dir).select(F.col("asin").alias("_a"), "work_id")
+    rows = read_reviews(spark, tables_dir).filter(F.col("asin").isNotNull()).select(
+        "asin", "reviewerID", "unixReviewTime", "reviewText",
+        valid_rating("overall").alias("r"), helpful_ratio("helpful").alias("hr"))
+    keyed = attach_by_key(rows, works.withColumnRenamed("_a", "asin"), "asin", null_key_matches=False)
+    keyed = keyed.withColumn("work_id", F.coalesce("work_id", "asin"))
+    per_review = keyed.groupBy("work_id", "reviewerID", "unixReviewTime", "reviewText").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("r").alias("r"), F.avg("hr").alias("hr"))
+    editions = keyed.groupBy("work_id").agg(F.count_distinct("asin").alias("editions"))
+    summary = per_review.groupBy("work_id").agg(
+        F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("reviews"),
+        F.avg("r").alias("avg_rating"), F.avg("hr").alias("avg_helpful_ratio"))
+    return summary.join(editions, "work_id").select("work_id", "editions", "rows", "reviews", "avg_rating",
+                                                    "avg_helpful_ratio")
+
+
 __all__ = [
     "DEFAULT_AS_OF", "VOTES_PATTERN", "blank_markup_text", "drop_null_text", "enrich_reviews",
-    "cross_edition_repeats", "filter_valid_reviews", "item_editions", "helpfulness_by_rating", "item_rating_drift", "reviewer_activity_sessions", "item_rating_summary", "item_stats",
+    "cross_edition_repeats", "filter_valid_reviews", "item_editions", "work_rating_summary", "helpfulness_by_rating", "item_rating_drift", "reviewer_activity_sessions", "item_rating_summary", "item_stats",
     "length_by_rating", "monthly_rating_trend", "most_active_reviewers", "rating_distribution",
     "recommendation_features", "review_text_features", "reviewer_stats", "text_length_stats",
     "top_reviewed_items",

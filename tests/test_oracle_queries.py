@@ -27,6 +27,7 @@ QUERIES = {
     "reviewer_activity_sessions": reviews.reviewer_activity_sessions,
     "cross_edition_repeats": reviews.cross_edition_repeats,
     "item_editions": reviews.item_editions,
+    "work_rating_summary": reviews.work_rating_summary,
     "validate_scoring_input": requests.validate_scoring_input,
     "request_validation_summary": requests.request_validation_summary,
     "run_leaderboard": runs.run_leaderboard,
