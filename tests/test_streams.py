@@ -110,3 +110,39 @@ def test_merge_replay_after_interrupted_batch(spark, sf001, monkeypatch):
     cols = ["source_path", "record_no", "asin_overall_avg", "reviewerID_overall_avg",
             "asin_total_votes_count", "reviewerID_helpful_ratio_avg"]
     assert _rows(merged, cols) == _rows(full, cols)
+
+
+def test_score_stream_across_files_and_restart(spark, sf001):
+    from folio.streaming import requests as request_stream
+
+    requests = read_table(spark, sf001, "review_requests")
+    model, _ = modeling.fit_fallback(read_table(spark, sf001, "seed_corpus"))
+    base = tempfile.mkdtemp(prefix="reqstream-")
+    parts = requests.randomSplit([1.0, 1.0, 1.0], seed=3)
+    # Redeliver some requests of the first file in the last one.
+    parts[2] = parts[2].unionByName(parts[0].limit(20))
+
+    def run(inbox, out):
+        stream = request_stream.request_stream(spark, inbox)
+        request_stream.score_requests(stream, model, f"{out}/scored", f"{out}/quarantine",
+                                      f"{out}/_checkpoint").awaitTermination()
+        return request_stream.read_result(spark, f"{out}/scored")
+
+    staged_inbox, staged_out = f"{base}/inbox_a", f"{base}/out_a"
+    parts[0].coalesce(1).write.parquet(f"{staged_inbox}/f0")
+    run(f"{staged_inbox}/*", staged_out)
+    for i in (1, 2):
+        parts[i].coalesce(1).write.parquet(f"{staged_inbox}/f{i}")
+    restarted = run(f"{staged_inbox}/*", staged_out)
+
+    whole_inbox = f"{base}/inbox_b"
+    for i in (0, 1, 2):
+        parts[i].coalesce(1).write.parquet(f"{whole_inbox}/f{i}")
+    whole = run(f"{whole_inbox}/*", f"{base}/out_b")
+
+    cols = ["request_id", "rating", "confidence"]
+    assert restarted.count() == restarted.select("request_id").distinct().count()
+    assert _rows(restarted, cols) == _rows(whole, cols)
+    batch = modeling.score_requests_with_fallback(spark, sf001)
+    valid_ids = {r.request_id for r in whole.collect()}
+    assert _rows(batch.filter(F.col("request_id").isin(list(valid_ids))), cols) == _rows(whole, cols)
