@@ -68,6 +68,12 @@ class RatingData:
     test: DataFrame
     train_rows: int
     test_rows: int
+    features: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the persisted features once every fit and score is done."""
+        if self.features is not None:
+            self.features.unpersist()
 
 
 def prepare_rating_data(reviews: DataFrame, preset: VocabularyPreset = RATING_PRESET,
@@ -86,7 +92,8 @@ def prepare_rating_data(reviews: DataFrame, preset: VocabularyPreset = RATING_PR
     train = feats.filter(F.col("split") == "train")
     test = feats.filter(F.col("split") == "test")
     train_rows, test_rows = train.count(), test.count()
-    return RatingData(vectoriser, len(vocab.terms), fit_partitions(train, train_rows), test, train_rows, test_rows)
+    return RatingData(vectoriser, len(vocab.terms), fit_partitions(train, train_rows), test, train_rows, test_rows,
+                      feats)
 
 
 def fit_partitions(train: DataFrame, rows: int, rows_per_partition: int = 200_000) -> DataFrame:
@@ -138,6 +145,7 @@ def _rating_model_row(spark, tables_dir, name, with_sparsity=False) -> DataFrame
     if with_sparsity:
         row.append(nonzero_weights(classifier))
         schema += ", nonzero_weights bigint"
+    data.release()
     scoring_model(data.vectoriser, classifier).write().overwrite().save(output_path(spark, f"models/{name}"))
     return spark.createDataFrame([tuple(row)], schema)
 
@@ -179,6 +187,7 @@ def sweep(spark: SparkSession, reviews: DataFrame, log_path: str, experiment: st
             "model_path": path, "model": name, "accuracy": acc["accuracy"],
         })
     append_runs(spark, log_path, records)
+    data.release()
     return data, results, records
 
 
@@ -228,6 +237,7 @@ def train_sentiment(spark: SparkSession, reviews: DataFrame) -> TrainedModel:
     with_text = reviews.filter(F.col("reviewText").isNotNull())
     data = prepare_rating_data(with_text, SENTIMENT_PRESET, label_fn=sentiment_label)
     classifier, _, acc = _fit_and_score(data, SoftmaxSpec(family="binomial"), False, offset=0)
+    data.release()
     return TrainedModel(scoring_model(data.vectoriser, classifier), data.train_rows, data.test_rows,
                         acc["accuracy"], data.n_terms, {})
 
@@ -269,6 +279,7 @@ def train_hashed(rows: DataFrame, seed: int = 42) -> tuple[PipelineModel, DataFr
     pred = _predict(lr, test, 1)
     acc = evaluation.accuracy(pred, "rating", "predicted").first()
     counts = {"train_rows": train.count(), "test_rows": test.count(), "accuracy": acc["accuracy"]}
+    data.unpersist()
     return PipelineModel(stages=list(features.stages) + [lr]), pred, counts
 
 
