@@ -3,6 +3,7 @@ of valid ones, once per request id however often it is delivered."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +22,21 @@ def request_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
 
 
+# Largest set of micro-batch request ids sent to every task of the check
+# against earlier output; above it the check is a shuffle join.
+MAX_BROADCAST_KEYS = 5_000_000
+
+
 def _existing_keys(spark: SparkSession, table: str, batch_id: int, keys: DataFrame) -> DataFrame:
     """Request ids already written by earlier micro-batches (this batch's own
     folder excluded, so a replayed batch rewrites the same rows)."""
     try:
         done = spark.read.parquet(table)
-    except Exception:
+    except AnalysisException:
         return keys.limit(0)
     earlier = done.filter(F.col("batch_id_") != batch_id).select("request_id")
-    return earlier.join(F.broadcast(keys), "request_id", "left_semi")
+    small = keys.count() <= MAX_BROADCAST_KEYS
+    return earlier.join(F.broadcast(keys) if small else keys, "request_id", "left_semi")
 
 
 def _first_delivery(rows: DataFrame) -> DataFrame:
