@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from folio.operators.group_stats import materialize
 
 OCCURRENCE = "_occurrence"
+# Labels of a stratified split are brought to the driver and broadcast with
+# their quotas, so their number is bounded.
+MAX_STRATA = 100_000
 # Copies expanded per task when a group of identical rows is large.
 COPIES_PER_CHUNK = 100_000
 _UNIT = float(1 << 53)
@@ -120,7 +123,10 @@ def stratified_split(df: DataFrame, label_col: str, test_fraction: float = 0.2,
     bucketed, bucket counts are accumulated per label to find the bucket
     holding each label's cut, and only rows of that bucket are ranked.
     """
-    counts = {r[0]: int(r[1]) for r in df.groupBy(label_col).count().collect()}
+    per_label = df.groupBy(label_col).count()
+    if per_label.count() > MAX_STRATA:
+        raise ValueError(f"more than {MAX_STRATA} labels to stratify by")
+    counts = {r[0]: int(r[1]) for r in per_label.collect()}
     if None in counts:
         raise ValueError("null labels cannot be stratified")
     quotas = stratified_quotas(counts, test_fraction)
