@@ -233,17 +233,33 @@ def item_editions(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                  "editions")
 
 
+def _work_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review rows with the work of their item (an unlinked item is its own
+    work), valid rating ``r`` and helpful ratio ``hr``."""
+    works = item_editions(spark, tables_dir).select("asin", "work_id")
+    rows = read_reviews(spark, tables_dir).filter(F.col("asin").isNotNull()).select(
+        "asin", "reviewerID", "unixReviewTime", "reviewText",
+        valid_rating("overall").alias("r"), helpful_ratio("helpful").alias("hr"))
+    keyed = attach_by_key(rows, works, "asin", null_key_matches=False)
+    return keyed.withColumn("work_id", F.coalesce("work_id", "asin"))
+
+
+def work_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per work and UTC month of review: reviews counted once across the
+    work's editions (same reviewer, time and text) and their mean rating."""
+    keyed = _work_reviews(spark, tables_dir).filter(F.col("unixReviewTime").isNotNull())
+    per_review = keyed.groupBy("work_id", "reviewerID", "unixReviewTime", "reviewText").agg(F.avg("r").alias("r"))
+    month = month_start(review_date("unixReviewTime"))
+    return per_review.groupBy("work_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("r").alias("avg_rating"))
+
+
 def work_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per work (editions grouped by :func:`item_editions`; an item with no
     linked edition is a work of its own): editions, rows, reviews counted
     once across editions (same reviewer, time and text), and the mean rating
     and helpful ratio over those reviews."""
-    works = item_editions(spark, tables_dir).select(F.col("asin").alias("_a"), "work_id")
-    rows = read_reviews(spark, tables_dir).filter(F.col("asin").isNotNull()).select(
-        "asin", "reviewerID", "unixReviewTime", "reviewText",
-        valid_rating("overall").alias("r"), helpful_ratio("helpful").alias("hr"))
-    keyed = attach_by_key(rows, works.withColumnRenamed("_a", "asin"), "asin", null_key_matches=False)
-    keyed = keyed.withColumn("work_id", F.coalesce("work_id", "asin"))
+    keyed = _work_reviews(spark, tables_dir)
     per_review = keyed.groupBy("work_id", "reviewerID", "unixReviewTime", "reviewText").agg(
         F.count(F.lit(1)).alias("n"), F.avg("r").alias("r"), F.avg("hr").alias("hr"))
     editions = keyed.groupBy("work_id").agg(F.count_distinct("asin").alias("editions"))
@@ -256,7 +272,7 @@ def work_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 __all__ = [
     "DEFAULT_AS_OF", "VOTES_PATTERN", "blank_markup_text", "drop_null_text", "enrich_reviews",
-    "cross_edition_repeats", "filter_valid_reviews", "item_editions", "work_rating_summary", "helpfulness_by_rating", "item_rating_drift", "reviewer_activity_sessions", "item_rating_summary", "item_stats",
+    "cross_edition_repeats", "filter_valid_reviews", "item_editions", "work_monthly_trend", "work_rating_summary", "helpfulness_by_rating", "item_rating_drift", "reviewer_activity_sessions", "item_rating_summary", "item_stats",
     "length_by_rating", "monthly_rating_trend", "most_active_reviewers", "rating_distribution",
     "recommendation_features", "review_text_features", "reviewer_stats", "text_length_stats",
     "top_reviewed_items",

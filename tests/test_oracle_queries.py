@@ -28,6 +28,7 @@ QUERIES = {
     "cross_edition_repeats": reviews.cross_edition_repeats,
     "item_editions": reviews.item_editions,
     "work_rating_summary": reviews.work_rating_summary,
+    "work_monthly_trend": reviews.work_monthly_trend,
     "validate_scoring_input": requests.validate_scoring_input,
     "request_validation_summary": requests.request_validation_summary,
     "run_leaderboard": runs.run_leaderboard,
