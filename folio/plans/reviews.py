@@ -233,6 +233,24 @@ def item_editions(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                  "editions")
 
 
+def reviewer_rating_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each reviewer rates above or below the crowd: per reviewer,
+    the mean over their rated reviews of (rating - mean rating of the same
+    item without that review), for items with another rated review.
+
+    Item sums and counts are aggregated once and joined back (broadcast
+    under a checked size), so the leave-one-out mean needs no window.
+    """
+    r = valid_rating("overall")
+    rows = read_reviews(spark, tables_dir).select("asin", "reviewerID", r.alias("r")).filter(
+        F.col("asin").isNotNull() & F.col("reviewerID").isNotNull() & F.col("r").isNotNull())
+    items = rows.groupBy("asin").agg(F.sum("r").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    joined = attach_by_key(rows, items, "asin", null_key_matches=False).filter(F.col("_n") > 1)
+    others = (F.col("_sum") - F.col("r")) / (F.col("_n") - 1)
+    return joined.groupBy("reviewerID").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg(F.col("r") - others).alias("avg_bias"))
+
+
 def _work_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review rows with the work of their item (an unlinked item is its own
     work), valid rating ``r`` and helpful ratio ``hr``."""
@@ -272,7 +290,7 @@ def work_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 __all__ = [
     "DEFAULT_AS_OF", "VOTES_PATTERN", "blank_markup_text", "drop_null_text", "enrich_reviews",
-    "cross_edition_repeats", "filter_valid_reviews", "item_editions", "work_monthly_trend", "work_rating_summary", "helpfulness_by_rating", "item_rating_drift", "reviewer_activity_sessions", "item_rating_summary", "item_stats",
+    "cross_edition_repeats", "filter_valid_reviews", "item_editions", "reviewer_rating_bias", "work_monthly_trend", "work_rating_summary", "helpfulness_by_rating", "item_rating_drift", "reviewer_activity_sessions", "item_rating_summary", "item_stats",
     "length_by_rating", "monthly_rating_trend", "most_active_reviewers", "rating_distribution",
     "recommendation_features", "review_text_features", "reviewer_stats", "text_length_stats",
     "top_reviewed_items",

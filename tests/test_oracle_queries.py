@@ -29,6 +29,7 @@ QUERIES = {
     "item_editions": reviews.item_editions,
     "work_rating_summary": reviews.work_rating_summary,
     "work_monthly_trend": reviews.work_monthly_trend,
+    "reviewer_rating_bias": reviews.reviewer_rating_bias,
     "validate_scoring_input": requests.validate_scoring_input,
     "request_validation_summary": requests.request_validation_summary,
     "run_leaderboard": runs.run_leaderboard,
