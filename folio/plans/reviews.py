@@ -251,6 +251,25 @@ def reviewer_rating_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("reviews"), F.avg(F.col("r") - others).alias("avg_bias"))
 
 
+def helpful_review_traits(spark: SparkSession, tables_dir: str, min_votes: int = 5) -> DataFrame:
+    """What reviews readers found helpful look like: reviews with at least
+    ``min_votes`` parsed votes, grouped by helpful share in quarter bands
+    (band 4 holds shares of 1 and above), with their count, mean text
+    length, mean word count of the cleaned text and share of extreme
+    (1- or 5-star) ratings."""
+    from folio.functions.ratings import is_extreme_rating
+    from folio.functions.text import strip_markup_text, word_count
+
+    reviews = read_reviews(spark, tables_dir)
+    voted = reviews.filter(total_votes("helpful") >= min_votes)
+    band = F.least(F.floor(helpful_ratio("helpful") * 4), F.lit(4)).cast("int")
+    return voted.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg(F.length("reviewText")).alias("avg_text_length"),
+        F.avg(word_count(strip_markup_text("reviewText"))).alias("avg_word_count"),
+        F.avg(is_extreme_rating("overall")).alias("extreme_share"))
+
+
 def _work_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review rows with the work of their item (an unlinked item is its own
     work), valid rating ``r`` and helpful ratio ``hr``."""
@@ -290,7 +309,7 @@ def work_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 __all__ = [
     "DEFAULT_AS_OF", "VOTES_PATTERN", "blank_markup_text", "drop_null_text", "enrich_reviews",
-    "cross_edition_repeats", "filter_valid_reviews", "item_editions", "reviewer_rating_bias", "work_monthly_trend", "work_rating_summary", "helpfulness_by_rating", "item_rating_drift", "reviewer_activity_sessions", "item_rating_summary", "item_stats",
+    "cross_edition_repeats", "filter_valid_reviews", "helpful_review_traits", "item_editions", "reviewer_rating_bias", "work_monthly_trend", "work_rating_summary", "helpfulness_by_rating", "item_rating_drift", "reviewer_activity_sessions", "item_rating_summary", "item_stats",
     "length_by_rating", "monthly_rating_trend", "most_active_reviewers", "rating_distribution",
     "recommendation_features", "review_text_features", "reviewer_stats", "text_length_stats",
     "top_reviewed_items",
