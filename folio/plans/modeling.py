@@ -258,6 +258,8 @@ def save_sentiment_run(spark: SparkSession, trained: TrainedModel, log_path: str
 
 
 def train_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train, save and log the binary sentiment model; report split sizes
+    and hold-out accuracy."""
     trained = train_sentiment(spark, read_reviews(spark, tables_dir))
     save_sentiment_run(spark, trained, output_path(spark, "run_log"))
     return spark.createDataFrame([(trained.train_rows, trained.test_rows, trained.accuracy)],
@@ -284,6 +286,8 @@ def train_hashed(rows: DataFrame, seed: int = 42) -> tuple[PipelineModel, DataFr
 
 
 def train_hashed_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and save the hashed TF-IDF rating model on cleaned reviews;
+    report split sizes and hold-out accuracy."""
     rows = text_features(read_reviews(spark, tables_dir))
     model, _, c = train_hashed(rows)
     model.write().overwrite().save(output_path(spark, "models/hashed_rating"))
@@ -351,18 +355,23 @@ def fallback_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of cleaned reviews whose rating the fallback model predicts."""
     return evaluation.accuracy(fallback_predictions(spark, tables_dir))
 
 
 def class_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-rating precision, recall, F1 and support of the fallback model
+    on cleaned reviews."""
     return evaluation.class_report(fallback_predictions(spark, tables_dir))
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned reviews per (true rating, fallback prediction) pair."""
     return evaluation.confusion_matrix(fallback_predictions(spark, tables_dir))
 
 
 def cross_entropy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean cross-entropy of the fallback model on cleaned reviews."""
     return evaluation.cross_entropy(fallback_predictions(spark, tables_dir))
 
 
@@ -373,6 +382,8 @@ def _distinct_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_requests_with_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating and confidence for every distinct request text from the model
+    fitted on the seed sentences (used when no trained model exists)."""
     model, _ = fit_fallback(read_table(spark, tables_dir, "seed_corpus"))
     scored = score_texts(model, _distinct_requests(spark, tables_dir), "text")
     return scored.select("request_id", "rating", "confidence")
@@ -414,6 +425,8 @@ def fit_embedding_head(embeddings: DataFrame, dim: int = 64, lam: float = 0.001,
 
 
 def train_embedding_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save the linear rating head on the embeddings table; one row
+    per class with its weights and centred intercept."""
     model, n, k = fit_embedding_head(read_table(spark, tables_dir, "embeddings"))
     model.write().overwrite().save(output_path(spark, "models/embedding_head"))
     w = model.coefficientMatrix.toArray()

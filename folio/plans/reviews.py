@@ -51,10 +51,13 @@ def recommendation_features(spark: SparkSession, tables_dir: str, as_of=DEFAULT_
 
 
 def filter_valid_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews usable for training: text longer than 10 characters and a
+    rating that is neither null nor NaN; repeats kept."""
     return filters.filter_valid_reviews(read_reviews(spark, tables_dir))
 
 
 def drop_null_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews with text present; empty texts and missing ratings stay."""
     return filters.drop_null_text(read_reviews(spark, tables_dir))
 
 

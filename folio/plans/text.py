@@ -127,14 +127,19 @@ def hashed_tfidf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Sampling and splitting -------------------------------------------------------
 
 def random_split(spark: SparkSession, tables_dir: str, train_fraction: float = 0.8, seed: int = 42) -> DataFrame:
+    """Valid reviews, each marked 'train' with probability ``train_fraction``
+    or 'test', repeatably and independently of partitioning."""
     return sampling.random_split(_valid_reviews(spark, tables_dir), train_fraction, seed)
 
 
 def sample_capped(spark: SparkSession, tables_dir: str, cap: int = 100_000, seed: int = 42) -> DataFrame:
+    """Valid reviews thinned to about ``cap`` by independent draws (all rows
+    when there are at most ``cap``)."""
     return sampling.sample_capped(_valid_reviews(spark, tables_dir), cap, seed)
 
 
 def sample_exact(spark: SparkSession, tables_dir: str, n: int = 50_000, seed: int = 42) -> DataFrame:
+    """Exactly min(n, rows) reviews, uniformly without replacement."""
     return sampling.sample_exact(read_reviews(spark, tables_dir), n, seed)
 
 
@@ -144,10 +149,13 @@ def labelled_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, tables_dir: str, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """Valid reviews split 80/20 with exact per-rating test quotas."""
     return sampling.stratified_split(labelled_reviews(spark, tables_dir), "label", test_fraction, seed)
 
 
 def balanced_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per whole-star rating of valid reviews: rows and the weight
+    n / (ratings x rows) that balances ratings in training."""
     labels = labelled_reviews(spark, tables_dir).select(F.col("label").alias("rating"))
     return sampling.balanced_class_weights(labels, "rating")
 
