@@ -118,3 +118,32 @@ def test_matches_brute_force_on_table(spark, sf01):
     for r in files.collect():
         expected += _brute_force(r.path, bytes(r.content))
     assert got == sorted(expected, key=_sort_key)
+
+
+def test_landed_plus_quarantined_cover_every_record(spark, sf01):
+    import csv
+
+    files = spark.read.parquet(f"{sf01}/review_files.parquet")
+    staged = landing.stage_records(spark, files)
+    landed_n = {}
+    for r in landed.landed_reviews(staged).groupBy("source_path").count().collect():
+        landed_n[r.source_path] = r["count"]
+    bad = {}
+    for r in landed.quarantine(staged).collect():
+        bad.setdefault(r.source_path, []).append(r.reason)
+    for r in files.collect():
+        content = bytes(r.content)
+        if r.path.lower().endswith(".zip"):
+            zf = zipfile.ZipFile(io.BytesIO(content))
+            member = next((m for m in zf.infolist() if m.filename.lower().endswith(".csv")), None)
+            if member is None:
+                assert bad.get(r.path) == ["no_csv_member"] and r.path not in landed_n
+                continue
+            content = zf.read(member)
+        elif not r.path.lower().endswith(".csv"):
+            continue
+        records = [rec for rec in csv.reader(io.StringIO(content.decode("utf-8-sig"), newline="")) if rec]
+        header, body = records[0], records[1:]
+        well_formed = sum(1 for rec in body if len(rec) == len(header))
+        assert landed_n.get(r.path, 0) == well_formed
+        assert len(bad.get(r.path, [])) == len(body) - well_formed
