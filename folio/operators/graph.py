@@ -19,10 +19,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``node, component`` (smallest node of its component) for every node
     on an edge.
 
-    Min-label propagation: each round a node takes the smallest label among
-    itself and its neighbours; rounds stop when no label changes. Labels are
-    checkpointed every round, so lineage stays one round long, and each
-    round is two partially aggregated shuffles over the edges.
+    Min-label propagation with pointer jumping: each round a node takes the
+    smallest label among itself and its neighbours, then the label of its
+    label, which halves the length of label chains, so even a long path
+    settles in about log2(length) rounds. Rounds stop when no label
+    changes. Labels are checkpointed every round, so lineage stays one round
+    long; a round is a few partially aggregated shuffles over edges and
+    labels.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialize(both.distinct())
@@ -31,11 +34,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         offered = (both.join(labels, both["src"] == labels["node"])
                    .groupBy(F.col("dst").alias("node")).agg(F.min("component").alias("offer")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                           (F.col("offer") < F.col("component")).alias("changed")))
-        updated = materialize(updated)
-        changed = updated.filter(F.col("changed")).count()
+        proposed = materialize(labels.join(offered, "node", "left").select(
+            "node", F.col("component").alias("before"),
+            F.least("component", F.coalesce("offer", "component")).alias("component")))
+        label_of_label = proposed.select(F.col("node").alias("component"), F.col("component").alias("jump"))
+        updated = materialize(proposed.join(label_of_label, "component", "left").select(
+            "node", "before", F.least("component", F.coalesce("jump", "component")).alias("component")))
+        changed = updated.filter(F.col("component") < F.col("before")).count()
         labels = updated.select("node", "component")
         if changed == 0:
             return labels

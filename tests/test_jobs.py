@@ -101,3 +101,15 @@ def test_connected_components_against_union_find(spark):
                 parent[max(ra, rb)] = min(ra, rb)
     expected = {v: min(u for u in parent if find(u) == find(v)) for v in parent}
     assert got == expected
+
+
+def test_connected_components_long_chain(spark):
+    from folio.operators.graph import connected_components
+
+    n = 300
+    # A path 0-1-2-...-299 given in scrambled order; one component.
+    order = [(i * 7) % (n - 1) for i in range(n - 1)]
+    edges = spark.createDataFrame([(f"v{k:03d}", f"v{k + 1:03d}") for k in order], "src string, dst string")
+    got = connected_components(edges, max_rounds=20).collect()
+    assert len(got) == n
+    assert {r.component for r in got} == {"v000"}
