@@ -5,8 +5,6 @@ import os
 import tempfile
 import unicodedata
 
-from pyspark.sql import functions as F
-
 from folio.operators.sequences import encode_sequences
 from folio.plans.pipelines import export_preview
 from folio.sources.sinks import read_csv_preview

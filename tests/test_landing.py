@@ -6,12 +6,10 @@ import zipfile
 from datetime import datetime
 
 import pandas as pd
-import pytest
 from pyspark.sql import types as T
 
 from folio.plans import landing
 from folio.sources import landed
-from folio.sources.tables import REVIEW_COLUMNS
 
 LISTING = T.StructType([
     T.StructField("path", T.StringType()),
