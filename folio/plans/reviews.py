@@ -273,6 +273,17 @@ def helpful_review_traits(spark: SparkSession, tables_dir: str, min_votes: int =
         F.avg(is_extreme_rating("overall")).alias("extreme_share"))
 
 
+def seasonal_rating_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews and mean rating per calendar month of the year (UTC review
+    date), pooled over all years, with the number of years contributing."""
+    reviews = read_reviews(spark, tables_dir).filter(F.col("unixReviewTime").isNotNull())
+    day = review_date("unixReviewTime")
+    r = valid_rating("overall")
+    return reviews.groupBy(F.month(day).alias("month_of_year")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.count(r).alias("rated"), F.avg(r).alias("avg_rating"),
+        F.count_distinct(F.year(day)).alias("years"))
+
+
 def _work_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review rows with the work of their item (an unlinked item is its own
     work), valid rating ``r`` and helpful ratio ``hr``."""
@@ -312,7 +323,7 @@ def work_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 __all__ = [
     "DEFAULT_AS_OF", "VOTES_PATTERN", "blank_markup_text", "drop_null_text", "enrich_reviews",
-    "cross_edition_repeats", "filter_valid_reviews", "helpful_review_traits", "item_editions", "reviewer_rating_bias", "work_monthly_trend", "work_rating_summary", "helpfulness_by_rating", "item_rating_drift", "reviewer_activity_sessions", "item_rating_summary", "item_stats",
+    "cross_edition_repeats", "filter_valid_reviews", "helpful_review_traits", "item_editions", "reviewer_rating_bias", "seasonal_rating_pattern", "work_monthly_trend", "work_rating_summary", "helpfulness_by_rating", "item_rating_drift", "reviewer_activity_sessions", "item_rating_summary", "item_stats",
     "length_by_rating", "monthly_rating_trend", "most_active_reviewers", "rating_distribution",
     "recommendation_features", "review_text_features", "reviewer_stats", "text_length_stats",
     "top_reviewed_items",

@@ -31,6 +31,7 @@ QUERIES = {
     "work_monthly_trend": reviews.work_monthly_trend,
     "reviewer_rating_bias": reviews.reviewer_rating_bias,
     "helpful_review_traits": reviews.helpful_review_traits,
+    "seasonal_rating_pattern": reviews.seasonal_rating_pattern,
     "validate_scoring_input": requests.validate_scoring_input,
     "request_validation_summary": requests.request_validation_summary,
     "run_leaderboard": runs.run_leaderboard,
