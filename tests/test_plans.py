@@ -35,3 +35,20 @@ def test_report_scans_only_needed_columns(spark, sf01):
     plan = plan_of(reviews.item_stats(spark, sf01))
     schema = plan.split("ReadSchema:")[1].split("\n")[0]
     assert "reviewText" not in schema and "asin" in schema and "helpful" in schema
+
+
+def test_recommendation_features_plan(spark, sf01):
+    from folio.operators.review_features import recommendation_features
+
+    enriched = reviews.enrich_reviews(spark, sf01)
+    plan = plan_of(recommendation_features(enriched))
+    assert "Window" not in plan and "Python" not in plan
+    assert len(re.findall(r"^\(\d+\) BroadcastHashJoin", plan, re.M)) == 2
+
+
+def test_request_summary_plan(spark, sf01):
+    from folio.plans import requests
+
+    plan = plan_of(requests.request_validation_summary(spark, sf01))
+    assert "Python" not in plan and "Window" not in plan
+    assert "HashAggregate" in plan
