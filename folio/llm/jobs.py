@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from folio.llm.common import SPACES, filled, read_documents
 from folio.llm.decontamination import find_benchmark_items
+from folio.llm.jaccard_join import link_similar
 from folio.llm.language_model import fit_partial_match, score_texts
 from folio.llm.line_dedup import drop_boilerplate
+from folio.llm.near_passages import find_near_passages
 from folio.llm.packing import pack_documents
 from folio.llm.quality_classifier import NeighbourModel, fit_neighbours, labelled_documents, score_quality
 from folio.llm.quality_rules import apply_rules
+from folio.llm.repeated_strings import drop_repeated_strings
 from folio.llm.token_counts import count_tokens
 from folio.session import state_path
 from folio.sources.tables import read_table
@@ -97,3 +100,20 @@ def score_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (id_share(5) == 1).alias("held_out"),
         F.trim(F.regexp_replace(filled("text"), f"[{SPACES}]+", " ")).alias("text"))
     return score_texts(docs, fit_partial_match(docs.filter(~F.col("held_out")), order=6))
+
+
+def drop_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without 100-byte strings that occurred
+    before, as sizes and a checksum."""
+    return drop_repeated_strings(read_documents(spark, tables_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def link_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.9 on three-word shingles."""
+    return link_similar(read_documents(spark, tables_dir), words=3, percent=90)
+
+
+def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that nearly repeat an earlier document's."""
+    return find_near_passages(read_documents(spark, tables_dir))
