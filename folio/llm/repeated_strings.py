@@ -15,7 +15,7 @@ so a string can only occur twice if its anchor does.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +86,48 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[first], reach[np.append(first[1:] - 1, len(starts) - 1)] if len(starts) else ends
 
 
+def _half_starts(length: int) -> Callable[[Buffer, int, int], np.ndarray]:
+    """Where the halves around an anchor start: one ends with the anchor, the
+    other begins with it. Any string of ``length`` bytes around the anchor
+    holds one of them."""
+    half = (length + _GRAM) // 2
+
+    def starts(buffer: Buffer, start: int, n: int) -> np.ndarray:
+        grams = buffer.hashes(np.arange(start + n - 1, start + length - _GRAM + 1), np.arange(start + n - 1, start + length - _GRAM + 1) + _GRAM)
+        anchor = start + n - 1 + int(np.argmin((grams & ~_PLACE)))
+        both = np.array([anchor + _GRAM - half, anchor])
+        return both[(both >= start) & (both + half <= start + n - 1 + length)]
+
+    return starts
+
+
+def _read_strings(source: DataFrame, edges: DataFrame, size: int,
+                  places: Callable[[Buffer, int, int], np.ndarray]) -> DataFrame:
+    """Hashes of the strings of ``size`` bytes that begin at ``places`` around
+    each of ``edges`` (id, start, n), read from the texts again."""
+    wanted = settle(edges.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("edges")))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, text, own in zip(*(batch[c].to_pylist() for c in ("id", "text", "edges"))):
+                data = text.encode("utf-8")
+                for low in range(0, len(data), CHUNK):
+                    inside = [e for e in own if low <= e["start"] < low + CHUNK]
+                    if not inside:
+                        continue
+                    buffer = Buffer(data[low:low + CHUNK + 4 * size])
+                    at = [places(buffer, e["start"] - low, e["n"]) for e in inside]
+                    count = [len(a) for a in at]
+                    at = np.concatenate(at).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(at), i)), pa.array(np.repeat([e["start"] for e in inside], count)),
+                         pa.array(np.repeat(np.array([e["n"] for e in inside], np.int32), count)), pa.array(at + low),
+                         pa.array(buffer.hashes(at, at + size).view(np.int64))], names=["id", "start", "n", "at", "string"])
+
+    return join_settled(source, wanted, "id").select("id", "text", "edges").mapInArrow(
+        read, "id long, start long, n int, at long, string long")
+
+
 def repeated_spans(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document, the maximal byte spans ``starts`` and ``ends`` covered by
     strings of ``length`` bytes that also start earlier: in a document with a
@@ -111,32 +153,20 @@ def repeated_spans(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
              .filter((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
              .select("id", "start", (F.col("start") + F.col("n") + length - 1).alias("end")))
 
-    # Anchors found with different surroundings: compare string by string.
+    # Anchors found with different surroundings. A string shared in spite of
+    # them reaches far to the left or to the right of the anchor: rank these
+    # halves, then single strings where a half has occurred elsewhere.
     unlike = firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("gram")
-    edges = settle(firsts.join(unlike, "gram").select("first.*").groupBy("id").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts")))
-
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, text in enumerate(batch["text"].to_pylist()):
-                data = text.encode("utf-8")
-                starts, counts = (np.array(batch[c][i].as_py()) for c in ("starts", "counts"))
-                at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                at.sort()
-                for low in range(0, len(at), CHUNK):
-                    own = at[low:low + CHUNK]
-                    buffer = Buffer(data[own[0]:own[-1] + length])
-                    hashes = buffer.hashes(own - own[0], own - own[0] + length)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(own), batch["id"][i].as_py())), pa.array(own), pa.array(hashes.view(np.int64))],
-                        names=["id", "start", "string"])
-
-    single = join_settled(source, edges, "id").mapInArrow(strings, "id long, start long, string long")
-    twice = (single.groupBy("string").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("found"))
-             .filter("found > 1"))
-    alone = (join_settled(single, settle(twice.select("string", "first")), "string")
-             .filter((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
-             .select("id", "start", (F.col("start") + length).alias("end")))
+    edges = firsts.join(unlike, "gram").select("first.*")
+    halves = _read_strings(source, edges, (length + _GRAM) // 2, _half_starts(length))
+    common = settle(halves.groupBy("string").agg(F.count(F.lit(1)).alias("found")).filter("found > 1").select("string"))
+    edges = halves.join(common.hint("merge"), "string").select("id", "start", "n").distinct()
+    single = _read_strings(source, edges, length, lambda buffer, start, n: np.arange(start, start + n))
+    twice = settle(single.groupBy("string").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("found"))
+                   .filter("found > 1").select("string", "first"))
+    alone = (single.join(twice.hint("merge"), "string")
+             .filter((F.col("id") != F.col("first.id")) | (F.col("at") != F.col("first.at")))
+             .select("id", F.col("at").alias("start"), (F.col("at") + length).alias("end")))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
