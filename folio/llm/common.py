@@ -9,7 +9,7 @@ from folio.session import ensure_checkpoint_dir
 from folio.sources.tables import read_table
 
 # White space that separates words: space and the control characters 9 to 13.
-SPACES = " \t\n\x0b\x0c\r"
+WORD_GAP = r"[\x20\x09-\x0D]+"
 
 # A side of a join is sent to every executor only up to this many rows; every
 # caller's rows are at most a few hundred bytes.

@@ -13,9 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folio.llm.common import filled, settle
+from folio.llm.common import WORD_GAP, filled, settle
 
-_WORD_GAP = r"[\x20\x09-\x0D]+"
 _SYMBOLS = "#*$%&|<>"
 
 # Rejections over the columns of `measure_text`; each is true for a document to drop.
@@ -38,7 +37,7 @@ def measure_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     document costs n log n and nothing is shuffled.
     """
     words = docs.select(F.col(id_col), filled(text_col).alias("text")).withColumn(
-        "words", F.array_remove(F.split("text", _WORD_GAP), ""))
+        "words", F.array_remove(F.split("text", WORD_GAP), ""))
     runs = words.withColumn("runs", F.when(F.size("words") >= 3, F.slice(
         F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))),
         F.lit(1), F.size("words") - 2)))
