@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm.common import SPACES, filled, read_documents
+from folio.llm.common import WORD_GAP, filled, read_documents
 from folio.llm.decontamination import find_benchmark_items
 from folio.llm.jaccard_join import link_similar
 from folio.llm.language_model import fit_partial_match, score_texts
@@ -19,6 +19,7 @@ from folio.llm.quality_classifier import NeighbourModel, fit_neighbours, labelle
 from folio.llm.quality_rules import apply_rules
 from folio.llm.repeated_strings import drop_repeated_strings
 from folio.llm.token_counts import count_tokens
+from folio.llm.word_frequencies import word_frequency_scores
 from folio.session import state_path
 from folio.sources.tables import read_table
 
@@ -82,13 +83,6 @@ def find_leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_benchmark_items(read_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
 
 
-def word_tokens(text: Column) -> Column:
-    """Words of a text with A to Z lower-cased, then an empty string as its end."""
-    lowered = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.array_remove(F.split(lowered, r"[\x20\x09-\x0D]+"), "")
-    return F.array_append(words, F.lit(""))
-
-
 def score_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Likelihood of every document under the byte model and under a smoothed
     word-frequency model, both learned from the documents not held out.
@@ -96,10 +90,11 @@ def score_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both models see the same text: words with A to Z lower-cased, one space
     between them, and the end.
     """
-    docs = read_documents(spark, tables_dir).select(
-        "doc_id", (id_share(5) == 1).alias("held_out"),
-        F.trim(F.regexp_replace(filled("text"), f"[{SPACES}]+", " ")).alias("text"))
-    return score_texts(docs, fit_partial_match(docs.filter(~F.col("held_out")), order=6))
+    docs = read_documents(spark, tables_dir).select("doc_id", (id_share(5) == 1).alias("held_out"), filled("text").alias("text"))
+    scored = score_texts(docs.withColumn("text", F.trim(F.regexp_replace("text", WORD_GAP, " "))),
+                         fit_partial_match(docs.filter(~F.col("held_out")).withColumn(
+                             "text", F.trim(F.regexp_replace("text", WORD_GAP, " "))), order=6))
+    return word_frequency_scores(docs).join(scored, "doc_id")
 
 
 def drop_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -166,12 +166,14 @@ def _build(grams: list[tuple[np.ndarray, np.ndarray]], totals: list[tuple[np.nda
     return PartialMatchModel(len(grams) - 1, follows, contexts, -float(np.log10(max(1, _SYMBOLS - len(grams[0][0])))))
 
 
-def fit_partial_match(docs: DataFrame, order: int = 4, rarest: float = 1e-7, text_col: str = "text") -> PartialMatchModel:
+def fit_partial_match(docs: DataFrame, order: int = 4, rarest: float = 1e-7, least: int = 3,
+                      text_col: str = "text") -> PartialMatchModel:
     """Count the trie over all texts of ``docs`` (null as empty), lower-casing
     A to Z. ``order`` (1 to 6) is the number of bytes a context holds.
 
-    A gram is kept if it makes up at least ``rarest`` of all bytes, so there
-    are at most 1 / ``rarest`` grams of each length, whatever the corpus.
+    A gram of two bytes or more is kept if it occurs ``least`` times and makes
+    up at least ``rarest`` of all bytes, so there are at most 1 / ``rarest``
+    grams of each length, whatever the corpus.
     Counts are combined in every task before the shuffle.
     """
     if not 1 <= order <= 6:
@@ -200,12 +202,13 @@ def fit_partial_match(docs: DataFrame, order: int = 4, rarest: float = 1e-7, tex
         raise ValueError("no text to learn from")
 
     def frequent(shift: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+        fewest = max(rarest * total, least) if size > 1 else 1
         part = F.shiftright("gram", shift).bitwiseAND(F.lit(2 ** (8 * size) - 1))
-        rows = grams.groupBy(part.alias("part")).agg(F.sum("n").alias("n")).filter(F.col("n") >= rarest * total).toArrow()
+        rows = grams.groupBy(part.alias("part")).agg(F.sum("n").alias("n")).filter(F.col("n") >= fewest).toArrow()
         return _summed(rows["part"].to_numpy().astype(np.uint64), rows["n"].to_numpy())
 
-    sizes = range(order + 1)
-    return _build([frequent(0, j + 1) for j in sizes], [frequent(8, j) for j in sizes])
+    levels = [level for j in range(order + 1) if len((level := frequent(0, j + 1))[0])]
+    return _build(levels, [frequent(8, j) for j in range(len(levels))])
 
 
 def score_texts(docs: DataFrame, model: PartialMatchModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
