@@ -24,7 +24,7 @@ from folio.workers import ship_package
 START, END = 0xFE, 0xFF
 _SYMBOLS = 257
 # Bytes handled at a time inside a task.
-_CHUNK = 1 << 21
+_CHUNK = 1 << 18
 
 
 def _grams(texts: Iterable[str], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
