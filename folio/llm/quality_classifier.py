@@ -54,6 +54,10 @@ def text_statistics(texts: Iterable[str]) -> np.ndarray:
     return np.array(rows, np.float32).reshape(-1, SIZE)
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+
+
 @dataclass
 class NeighbourModel:
     """Projection to latent space, labelled vectors there and their labels."""
@@ -65,8 +69,7 @@ class NeighbourModel:
     neighbours: int
 
     def latent(self, statistics: np.ndarray) -> np.ndarray:
-        vectors = (statistics - self.centre) @ self.projection
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+        return _unit((statistics - self.centre) @ self.projection)
 
     def scores(self, texts: Iterable[str], block: int = 256) -> Iterator[float]:
         """Share of label 1 among the nearest vectors, weighted by similarity."""
@@ -79,10 +82,11 @@ class NeighbourModel:
             yield from ((weight * self.labels[top]).sum(axis=1) / weight.sum(axis=1)).tolist()
 
 
-def fit_neighbours(labelled: DataFrame, sample_rows: int = 4000, dimensions: int = 48, neighbours: int = 15,
+def fit_neighbours(labelled: DataFrame, dimensions: int = 48, neighbours: int = 15,
                    text_col: str = "text", label_col: str = "label") -> NeighbourModel:
-    """Fit on up to ``sample_rows`` labelled documents (label 0 or 1; rows
-    without a label are ignored). Only their statistics reach the driver."""
+    """Fit on a bounded sample of labelled documents, as
+    :func:`labelled_documents` picks it (label 0 or 1; rows without a label
+    are ignored). Only their statistics reach the driver."""
     ship_package(labelled.sparkSession)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,20 +94,21 @@ def fit_neighbours(labelled: DataFrame, sample_rows: int = 4000, dimensions: int
             rows = [row.tobytes() for row in text_statistics(batch["text"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["label"], pa.array(rows, pa.binary())], names=["label", "row"])
 
-    rows = (labelled.filter(F.col(label_col).isNotNull()).limit(sample_rows)
+    rows = (labelled.filter(F.col(label_col).isNotNull())
             .select(F.col(label_col).cast("double").alias("label"), filled(text_col).alias("text"))
             .mapInArrow(measure, "label double, row binary").collect())
     if not rows:
         raise ValueError("no labelled documents to learn from")
+    labels = np.array([row["label"] for row in rows])
     seen = np.array([np.frombuffer(row["row"], np.float32) for row in rows])
+    del rows
     centre = seen.mean(axis=0)
+    seen -= centre
     # Subspace iteration towards the leading right singular vectors.
     basis = np.random.default_rng(0).standard_normal((SIZE, dimensions)).astype(np.float32)
     for _ in range(8):
-        basis = np.linalg.qr((seen - centre).T @ ((seen - centre) @ basis))[0]
-    model = NeighbourModel(centre, basis, np.empty(0), np.array([row["label"] for row in rows]), neighbours)
-    model.vectors = model.latent(seen)
-    return model
+        basis = np.linalg.qr(seen.T @ (seen @ basis))[0]
+    return NeighbourModel(centre, basis, _unit(seen @ basis), labels, neighbours)
 
 
 def score_quality(docs: DataFrame, model: NeighbourModel, threshold: float = 0.7,

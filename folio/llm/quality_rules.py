@@ -10,20 +10,20 @@ from __future__ import annotations
 import time
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.llm.common import WORD_GAP, filled, settle
 
 _SYMBOLS = "#*$%&|<>"
 
-# Rejections over the columns of `measure_text`; each is true for a document to drop.
-RULES: dict[str, Column] = {
-    "symbols": F.col("n_symbols") * 5 > F.col("n_words"),
-    "shouting": F.regexp_count("text", F.lit("!!|\\?\\?|!\\?")) * 10 > F.col("n_words"),
-    "repeated_lines": F.col("n_dup_lines") * 10 > F.size(F.split("text", "\n")) * 3,
-    "word_length": (F.col("word_chars") < 2 * F.col("n_words")) | (F.col("word_chars") > 15 * F.col("n_words")),
-    "capitals": F.regexp_count("text", F.lit("\\p{Lu}")) * 2 > F.col("word_chars"),
+# Conditions over the columns of `measure_text`; each is true for a document to drop.
+RULES = {
+    "symbols": "n_symbols * 5 > n_words",
+    "shouting": r"regexp_count(text, r'!!|[?][?]|![?]') * 10 > n_words",
+    "repeated_lines": r"n_dup_lines * 10 > size(split(text, r'\n')) * 3",
+    "word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
+    "capitals": r"regexp_count(text, r'\p{Lu}') * 2 > word_chars",
 }
 
 
@@ -61,7 +61,7 @@ def measure_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             F.lit(0), lambda total, n: total + n), F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
-def order_rules(measured: DataFrame, rules: Mapping[str, Column], sample_rows: int = 2000) -> list[str]:
+def order_rules(measured: DataFrame, rules: Mapping[str, str], sample_rows: int = 2000) -> list[str]:
     """Rule names by documents rejected per second of work, best first, as
     measured on about ``sample_rows`` rows chosen by a hash of their text.
     The order decides the cost only, never which documents are kept."""
@@ -69,12 +69,12 @@ def order_rules(measured: DataFrame, rules: Mapping[str, Column], sample_rows: i
     every = max(1, total // sample_rows)
     sample = settle(measured.filter(F.pmod(F.xxhash64("text"), F.lit(every)) == 0))
 
-    def trial(rule: Column) -> tuple[float, int]:
+    def trial(rule: str) -> tuple[float, int]:
         began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rule)).first()[0]
+        rejected = sample.agg(F.count_if(F.expr(rule))).first()[0]
         return time.perf_counter() - began, rejected
 
-    idle = min(trial(F.length("text") < 0)[0] for _ in range(2))
+    idle = min(trial("length(text) < 0")[0] for _ in range(2))
     worth = {}
     for name, rule in rules.items():
         seconds, rejected = trial(rule)
@@ -82,7 +82,7 @@ def order_rules(measured: DataFrame, rules: Mapping[str, Column], sample_rows: i
     return sorted(rules, key=lambda name: -worth[name])
 
 
-def apply_rules(docs: DataFrame, rules: Mapping[str, Column] = RULES, min_words: int = 50,
+def apply_rules(docs: DataFrame, rules: Mapping[str, str] = RULES, min_words: int = 50,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, the counts of :func:`measure_text`,
     ``base_failed`` (under ``min_words`` words, or over half of them in
@@ -98,7 +98,7 @@ def apply_rules(docs: DataFrame, rules: Mapping[str, Column] = RULES, min_words:
     base = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     cascade = F.when(base, F.lit("base"))
     for name in order:
-        cascade = cascade.when(rules[name], F.lit(name))
+        cascade = cascade.when(F.expr(rules[name]), F.lit(name))
     return measured.withColumns({"base_failed": base, "rejected_by": cascade}).select(
         id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         F.col("rejected_by").isNull().alias("kept"), "rejected_by")
