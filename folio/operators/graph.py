@@ -15,7 +15,7 @@ def star_edges(groups: DataFrame, members: str) -> DataFrame:
             .filter(F.col("src") != F.col("dst")).distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` (smallest node of its component) for every node
     on an edge.
 
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     both = materialize(both.distinct())
     labels = materialize(both.select(F.col("src").alias("node")).distinct()
                          .withColumn("component", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         offered = (both.join(labels, both["src"] == labels["node"])
                    .groupBy(F.col("dst").alias("node")).agg(F.min("component").alias("offer")))
         proposed = materialize(labels.join(offered, "node", "left").select(
@@ -44,4 +44,3 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = updated.select("node", "component")
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -6,6 +6,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -203,7 +204,12 @@ def log_runs(spark: SparkSession, tables_dir: str, experiment: str = DEFAULT_EXP
     """Copy the existing run log, append the sweep's three runs, and return
     the new rows as logged."""
     log_path = output_path(spark, "run_log_with_history")
-    read_table(spark, tables_dir, "model_runs").write.mode("overwrite").parquet(log_path)
+    try:
+        spark.read.parquet(log_path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        read_table(spark, tables_dir, "model_runs").write.parquet(log_path)
     _, _, records = sweep(spark, read_reviews(spark, tables_dir), log_path, experiment)
     ids = [r["run_id"] for r in records]
     return spark.read.parquet(log_path).filter(F.col("run_id").isin(ids))
@@ -212,16 +218,18 @@ def log_runs(spark: SparkSession, tables_dir: str, experiment: str = DEFAULT_EXP
 def rating_experiment(spark: SparkSession, tables_dir: str, experiment: str = DEFAULT_EXPERIMENT,
                       sample_texts: list[str] | None = None) -> DataFrame:
     """Sweep, promote the most accurate model (ties: the later run) with its
-    vectoriser as the production model, and score a few sentences."""
+    vectoriser as the production model, and score ``sample_texts`` (default:
+    the first three requests)."""
     log_path = output_path(spark, "run_log")
     data, results, records = sweep(spark, read_reviews(spark, tables_dir), log_path, experiment)
     best = max(range(len(records)), key=lambda i: (records[i]["accuracy"], i))
     production = output_path(spark, "models/production")
     PipelineModel.load(records[best]["model_path"]).write().overwrite().save(production)
-    texts = sample_texts or ["This book was absolutely wonderful, I loved every page!",
-                             "Terrible plot and flat characters, a waste of time.",
-                             "It was fine, nothing special."]
-    smoke = spark.createDataFrame([(t,) for t in texts], "reviewText string")
+    if sample_texts:
+        smoke = spark.createDataFrame([(t,) for t in sample_texts], "reviewText string")
+    else:
+        smoke = (_distinct_requests(spark, tables_dir).orderBy("request_id").limit(3)
+                 .select(F.col("text").alias("reviewText")))
     rating_scores(PipelineModel.load(production).transform(smoke)).select("reviewText", "rating", "confidence") \
         .write.mode("overwrite").parquet(output_path(spark, "experiment_sample_scores"))
     return spark.createDataFrame(

@@ -28,8 +28,9 @@ def validate_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_review_stream(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Score valid requests from the feed with a loaded rating model
-    (default: the fallback model fitted on the seed sentences)."""
-    root = state_path(spark, "streams/score_requests", tables_dir)
+    (default: the fallback model fitted on the seed sentences). Progress is
+    kept per model, so another model scores the feed anew."""
+    root = state_path(spark, "streams/score_requests", f"{tables_dir.rstrip('/')} {model_path or 'fallback'}")
     if model_path:
         model = PipelineModel.load(model_path)
     else:
