@@ -27,29 +27,24 @@ ENRICHED_COLUMNS = [
 TEXT_COLUMNS = ["reviewText", "summary"]
 
 
-def row_features(reviews: DataFrame, as_of: dt.date | str | None = None,
-                 keep: list[str] | None = None) -> DataFrame:
-    """Per-row columns of the enriched table (no group statistics yet).
+def row_features(reviews: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Raw columns, vote ratio and review date per row.
 
     ``keep`` names extra input columns to pass through first, such as the
     source file and record number of landed rows.
     """
-    keep = list(keep or [])
-    cols = [F.col(c) for c in keep] + [
-        F.col("asin"), F.col("overall"), F.col("reviewText"), F.col("reviewTime"),
-        F.col("reviewerID"), F.col("summary"),
+    return reviews.select(
+        *(keep or []), "asin", "overall", "reviewText", "reviewTime", "reviewerID", "summary",
         helpful_ratio("helpful").alias("helpful_ratio"),
         votes_matched("helpful").alias("_votes_matched"),
-    ]
-    rows = reviews.select(
-        *cols,
         review_date("unixReviewTime").alias("review_timestamp"),
     )
-    rows = rows.withColumn("days_since_review", days_since("review_timestamp", as_of))
-    extra = []
-    for c in TEXT_COLUMNS:
-        extra += [normalize_text(c).alias(f"{c}_clean"), char_count(c).alias(f"{c}_len")]
-    return rows.select("*", *extra)
+
+
+def clean_texts(rows: DataFrame) -> DataFrame:
+    """Cleaned text and raw length of the review and its summary."""
+    return rows.withColumns(
+        {f"{c}_clean": normalize_text(c) for c in TEXT_COLUMNS} | {f"{c}_len": char_count(c) for c in TEXT_COLUMNS})
 
 
 def item_group_stats(rows: DataFrame) -> DataFrame:
@@ -70,17 +65,25 @@ def reviewer_group_stats(rows: DataFrame) -> DataFrame:
     )
 
 
+def attach_group_stats(rows: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Item and reviewer averages on every row of :func:`row_features`.
+
+    Null keys are one group. Statistics are computed by aggregation, then
+    joined back on the key, broadcast when they are small enough.
+    """
+    out = attach_by_key(rows, item_group_stats(rows), "asin", max_broadcast_rows)
+    return attach_by_key(out, reviewer_group_stats(rows), "reviewerID", max_broadcast_rows)
+
+
 def enrich(reviews: DataFrame, as_of: dt.date | str | None = None,
            keep: list[str] | None = None,
            max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The enriched table: one row per input row, repeats kept.
 
-    Raw columns are bound by name. Group statistics treat null keys as one
-    group and are computed by aggregation, then joined back on the key
-    (null-safe), broadcast when the statistics are small enough.
+    Raw columns are bound by name. Texts are cleaned after the joins, so a
+    shuffled row carries each text once.
     """
     keep = list(keep or [])
-    rows = row_features(spread(reviews), as_of, keep)
-    out = attach_by_key(rows, item_group_stats(rows), "asin", max_broadcast_rows)
-    out = attach_by_key(out, reviewer_group_stats(rows), "reviewerID", max_broadcast_rows)
+    out = attach_group_stats(row_features(spread(reviews), keep), max_broadcast_rows)
+    out = clean_texts(out).withColumn("days_since_review", days_since("review_timestamp", as_of))
     return out.select(*keep, *ENRICHED_COLUMNS)

@@ -53,7 +53,7 @@ def rating_distribution_stream(spark: SparkSession, tables_dir: str) -> DataFram
 def enrich_new_landed_files(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                             files_per_batch: int = 50) -> DataFrame:
     """Merge pending landed files into the enriched table, batch by batch."""
-    root = state_path(spark, "incremental/enriched_landed", tables_dir)
+    root = state_path(spark, "incremental/landed_reviews", tables_dir)
     files = read_table(spark, tables_dir, "review_files")
-    landing_stream.merge_new_files(spark, files, root, as_of, files_per_batch)
-    return landing_stream.current_enriched(spark, root)
+    landing_stream.merge_new_files(spark, files, root, files_per_batch)
+    return landing_stream.current_enriched(spark, root, as_of)

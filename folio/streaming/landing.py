@@ -8,8 +8,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from folio.functions.dates import days_since
 from folio.functions.ratings import rating_label
-from folio.operators.enrichment import ENRICHED_COLUMNS, row_features
+from folio.operators.enrichment import ENRICHED_COLUMNS, attach_group_stats, clean_texts, row_features
 from folio.sources import landed
 
 LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -56,25 +57,13 @@ def rating_totals(spark: SparkSession, counts: str) -> DataFrame:
 
 # Restartable merge of landed files -------------------------------------------------
 #
-# The merged table is kept normalised so a batch costs about its own size plus
-# its touched keys, not the whole table:
-#   rows/_bucket=<b>         per-row enriched columns, bucketed by source path
-#   asin_stats/_bucket=<b>   per-asin sums and counts, bucketed by key
-#   reviewer_stats/...       per-reviewer sums and counts
-#   processed_files          (path, modificationTime, batch_no), written last
-# Group columns are derived from the sums when the table is read, so every
-# key a batch touches is refreshed without rewriting that key's rows (a
-# bestseller changes with nearly every batch).
-
-PATH_BUCKETS = 64
-KEY_BUCKETS = 64
-
-_ASIN_SUMS = {"sum_rating": "double", "n_rating": "bigint", "n_matched": "bigint"}
-_REVIEWER_SUMS = {"sum_rating": "double", "n_rating": "bigint", "sum_ratio": "double", "n_rows": "bigint"}
-
-
-def _bucket(col, n: int):
-    return F.pmod(F.xxhash64(col), F.lit(n)).cast("int")
+# Every batch only adds its own folders:
+#   planned/batch_no=<n>          the files of the batch, written first
+#   quarantine/batch_no=<n>       records and archives that could not be landed
+#   rows/batch_no=<n>             per-row enriched columns
+#   processed_files/batch_no=<n>  the files again, written last
+# A file that landed again is resolved when the table is read: the rows of its
+# latest landing count. Group columns and ages are derived then, too.
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -85,158 +74,75 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _last_batch(spark: SparkSession, root: str) -> int | None:
-    log = _read_or_none(spark, f"{root}/processed_files")
-    if log is None:
-        return None
-    last = log.agg(F.max("batch_no")).first()[0]
-    return None if last is None else int(last)
-
-
-def _key_sums(rows: DataFrame, key: str, sign: int) -> DataFrame:
-    """Per-key sums of a set of rows (negated for removed rows)."""
-    r = F.nanvl(F.col("overall"), F.lit(None).cast("double"))
-    s = F.lit(float(sign))
-    if key == "asin":
-        aggs = [F.sum(r * s).alias("sum_rating"), F.sum(F.when(r.isNotNull(), F.lit(sign))).alias("n_rating"),
-                F.sum(F.when(F.col("_votes_matched"), F.lit(sign))).alias("n_matched")]
-    else:
-        aggs = [F.sum(r * s).alias("sum_rating"), F.sum(F.when(r.isNotNull(), F.lit(sign))).alias("n_rating"),
-                F.sum(F.col("helpful_ratio") * s).alias("sum_ratio"), F.sum(F.lit(sign)).alias("n_rows")]
-    return rows.groupBy(key).agg(*aggs)
-
-
-def _apply_deltas(spark: SparkSession, table: str, key: str, sums: dict, delta: DataFrame, batch_no: int) -> None:
-    """Add ``delta`` into the key buckets it touches, once per batch.
-
-    Every row of a bucket carries the last batch applied to it; a replayed
-    batch skips buckets already at its number. Touched buckets are staged
-    and then swapped in with a dynamic partition overwrite.
-    """
-    delta = delta.withColumn("_bucket", _bucket(F.col(key), KEY_BUCKETS))
-    touched = [r[0] for r in delta.select("_bucket").distinct().collect()]
-    current = _read_or_none(spark, table)
-    if current is not None:
-        done = (current.filter(F.col("_bucket").isin(touched) & (F.col("_applied") == batch_no))
-                .select("_bucket").distinct().collect())
-        touched = sorted(set(touched) - {r[0] for r in done})
-    if not touched:
-        return
-    delta = delta.filter(F.col("_bucket").isin(touched))
-    cols = list(sums)
-    if current is None:
-        merged = delta
-    else:
-        old = current.filter(F.col("_bucket").isin(touched)).select(key, "_bucket", *cols)
-        merged = (old.unionByName(delta.select(key, "_bucket", *cols))
-                  .groupBy(key, "_bucket").agg(*[F.sum(c).alias(c) for c in cols]))
-    count_col = "n_rows" if "n_rows" in sums else "n_rating"
-    keep = F.col(count_col) > 0 if key == "reviewerID" else (F.col("n_rating") != 0) | (F.col("n_matched") != 0)
-    staged = f"{table}__staged/{batch_no}"
-    (merged.filter(keep)
-     .select(key, *[F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c) for c, t in sums.items()],
-             F.lit(batch_no).alias("_applied"), "_bucket")
-     .write.mode("overwrite").parquet(staged))
-    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(table))
-
-
-def merge_new_files(spark: SparkSession, files: DataFrame, root: str, as_of, files_per_batch: int = 50,
+def _plan_batch(listing: DataFrame, root: str, batch_no: int, files_per_batch: int) -> DataFrame | None:
+    """The files of a batch, or None if none are pending. A batch planned
+    before an interruption keeps its files, whatever has arrived since."""
+    spark = listing.sparkSession
+    folder = f"{root}/planned/batch_no={batch_no}"
+    planned = _read_or_none(spark, folder)
+    if planned is None or planned.isEmpty():
+        done = _read_or_none(spark, f"{root}/processed_files")
+        pending = listing if done is None else listing.join(done, ["path", "landed_at"], "left_anti")
+        (pending.orderBy("landed_at", "path").limit(files_per_batch).coalesce(1)
+         .write.mode("overwrite").parquet(folder))
+        planned = spark.read.parquet(folder)
+    return None if planned.isEmpty() else planned
+
+
+def _contents(files: DataFrame, planned: DataFrame) -> DataFrame:
+    """Path and content of a batch's files, the latest landing of each path.
+    The bounds on time let the source skip the content of other files."""
+    latest = planned.groupBy("path").agg(F.max("landed_at").alias("landed_at"))
+    low, high = latest.agg(F.min(F.unix_micros("landed_at")), F.max(F.unix_micros("landed_at"))).first()
+    in_time = F.col("modificationTime").between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high)))
+    if low == 0:
+        in_time = in_time | F.col("modificationTime").isNull()
+    return (files.filter(in_time).withColumn("landed_at", _landed_at())
+            .join(F.broadcast(latest), ["path", "landed_at"], "left_semi")
+            .dropDuplicates(["path"]).select("path", "content"))
+
+
+def _landed_at():
+    """When a file landed; files without a time come first."""
+    return F.coalesce("modificationTime", F.timestamp_micros(F.lit(0)))
+
+
+def merge_new_files(spark: SparkSession, files: DataFrame, root: str, files_per_batch: int = 50,
                     max_batches: int | None = None) -> int:
-    """Apply pending landed files, oldest first, ``files_per_batch`` at a time.
-
-    A file is pending when its (path, modification time) is not in the
-    processed-file log, so a restart skips what was done and a file landed
-    again under the same path is applied again, replacing its earlier rows.
-    Each batch: parse and stage the files (quarantine included); stage the
-    rows they replace; add (new - replaced) sums into the touched key
-    buckets; rewrite the touched path buckets of the row store; log the
-    files. Every step can be replayed, so a batch interrupted half-way is
-    simply redone. Returns the number of batches applied.
+    """Add pending landed files, oldest first, ``files_per_batch`` at a time.
+
+    A file is pending when its path and modification time are not among the
+    processed files, so a restart skips what was done, and a file that landed
+    again under the same path is read again. Each batch reads and writes only
+    its own files; one that was interrupted is redone with the files it was
+    planned with. Returns the number of batches added.
     """
     applied = 0
-    listing = files.select("path", "modificationTime")
+    listing = files.filter("path is not null").select("path", _landed_at().alias("landed_at")).distinct()
+    done = _read_or_none(spark, f"{root}/processed_files")
+    batch_no = 0 if done is None else done.agg(F.max("batch_no")).first()[0] + 1
     while max_batches is None or applied < max_batches:
-        last = _last_batch(spark, root)
-        pending = listing
-        if last is not None:
-            done = spark.read.parquet(f"{root}/processed_files").select("path", "modificationTime")
-            pending = pending.join(done, ["path", "modificationTime"], "left_anti")
-        batch = pending.orderBy("modificationTime", "path").limit(files_per_batch).collect()
-        if not batch:
+        planned = _plan_batch(listing, root, batch_no, files_per_batch)
+        if planned is None:
             break
-        batch_no = 0 if last is None else last + 1
-        chosen = spark.createDataFrame([(r.path, r.modificationTime) for r in batch],
-                                       "path string, modificationTime timestamp")
-        paths = chosen.select(F.col("path").alias("source_path"))
-
-        # 1. Parse the batch's files once; quarantine what cannot be landed.
-        stage = f"{root}/staging/{batch_no}"
-        if _read_or_none(spark, f"{stage}/new") is None:
-            contents = files.join(F.broadcast(chosen), ["path", "modificationTime"], "left_semi")
-            typed = landed.typed_records(landed.raw_records(contents.select("path", "content")))
-            typed.write.mode("overwrite").parquet(f"{stage}/typed")
-            typed = spark.read.parquet(f"{stage}/typed")
-            landed.quarantine(typed).write.mode("overwrite").parquet(f"{root}/quarantine/batch_no={batch_no}")
-            new_rows = row_features(landed.landed_reviews(typed), as_of, keep=["source_path", "record_no"])
-            new_rows.withColumn("_bucket", _bucket(F.col("source_path"), PATH_BUCKETS)) \
-                .write.mode("overwrite").parquet(f"{stage}/new")
-        new_rows = spark.read.parquet(f"{stage}/new")
-
-        # 2. Rows this batch replaces, captured before the row store changes.
-        rows_table = f"{root}/rows"
-        touched = [r[0] for r in chosen.select(_bucket(F.col("path"), PATH_BUCKETS)).distinct().collect()]
-        if _read_or_none(spark, f"{stage}/removed") is None:
-            current = _read_or_none(spark, rows_table)
-            removed = (current.filter(F.col("_bucket").isin(touched)).join(F.broadcast(paths), "source_path", "left_semi")
-                       if current is not None else new_rows.limit(0))
-            removed.write.mode("overwrite").parquet(f"{stage}/removed")
-        removed = spark.read.parquet(f"{stage}/removed")
-
-        # 3. Group sums of touched keys: + new rows, - replaced rows.
-        for key, sums in (("asin", _ASIN_SUMS), ("reviewerID", _REVIEWER_SUMS)):
-            delta = _key_sums(new_rows, key, 1).unionByName(_key_sums(removed, key, -1))
-            delta = delta.groupBy(key).agg(*[F.sum(c).alias(c) for c in sums])
-            _apply_deltas(spark, f"{root}/{key}_stats", key, sums, delta, batch_no)
-
-        # 4. Rewrite the touched path buckets of the row store.
-        current = _read_or_none(spark, rows_table)
-        kept = (current.filter(F.col("_bucket").isin(touched)).join(F.broadcast(paths), "source_path", "left_anti")
-                if current is not None else None)
-        content = new_rows if kept is None else kept.unionByName(new_rows)
-        content.write.mode("overwrite").parquet(f"{stage}/rows")
-        (spark.read.parquet(f"{stage}/rows").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(rows_table))
-
-        # 5. Log the files last.
-        chosen.withColumn("batch_no", F.lit(batch_no)).write.mode("append").parquet(f"{root}/processed_files")
+        typed = landed.typed_records(landed.raw_records(_contents(files, planned))).persist()
+        landed.quarantine(typed).write.mode("overwrite").parquet(f"{root}/quarantine/batch_no={batch_no}")
+        (clean_texts(row_features(landed.landed_reviews(typed), keep=["source_path", "record_no"]))
+         .write.mode("overwrite").parquet(f"{root}/rows/batch_no={batch_no}"))
+        typed.unpersist()
+        planned.write.mode("overwrite").parquet(f"{root}/processed_files/batch_no={batch_no}")
         applied += 1
+        batch_no += 1
     return applied
 
 
-def _stats(spark: SparkSession, table: str, key: str, sums: dict) -> DataFrame:
-    found = _read_or_none(spark, table)
-    if found is not None:
-        return found
-    schema = ", ".join([f"{key} string"] + [f"{c} {t}" for c, t in sums.items()])
-    return spark.createDataFrame([], schema)
-
-
-def current_enriched(spark: SparkSession, root: str) -> DataFrame:
-    """The merged enriched table: stored per-row columns joined with the
-    group columns derived from the current per-key sums."""
-    if _last_batch(spark, root) is None:
+def current_enriched(spark: SparkSession, root: str, as_of) -> DataFrame:
+    """The merged enriched table: the rows of every file's latest landing,
+    with group columns over all of them and ages as of ``as_of``."""
+    done = _read_or_none(spark, f"{root}/processed_files")
+    if done is None:
         raise ValueError(f"nothing merged under {root} yet")
-    rows = spark.read.parquet(f"{root}/rows").drop("_bucket")
-    asin = _stats(spark, f"{root}/asin_stats", "asin", _ASIN_SUMS).select(
-        F.col("asin").alias("_k"),
-        F.when(F.col("n_rating") > 0, F.col("sum_rating") / F.col("n_rating")).alias("asin_overall_avg"),
-        F.col("n_matched").alias("asin_total_votes_count"))
-    reviewer = _stats(spark, f"{root}/reviewerID_stats", "reviewerID", _REVIEWER_SUMS).select(
-        F.col("reviewerID").alias("_k"),
-        F.when(F.col("n_rating") > 0, F.col("sum_rating") / F.col("n_rating")).alias("reviewerID_overall_avg"),
-        (F.col("sum_ratio") / F.col("n_rows")).alias("reviewerID_helpful_ratio_avg"))
-    out = rows.join(asin, rows["asin"].eqNullSafe(asin["_k"]), "left").drop("_k")
-    out = out.join(reviewer, out["reviewerID"].eqNullSafe(reviewer["_k"]), "left").drop("_k")
-    return out.withColumn("asin_total_votes_count", F.coalesce(F.col("asin_total_votes_count"), F.lit(0)).cast("bigint")) \
-              .select("source_path", "record_no", *ENRICHED_COLUMNS)
+    latest = done.groupBy(F.col("path").alias("source_path")).agg(F.max_by("batch_no", "landed_at").alias("batch_no"))
+    rows = spark.read.parquet(f"{root}/rows").join(latest, ["source_path", "batch_no"], "left_semi")
+    return (attach_group_stats(rows).withColumn("days_since_review", days_since("review_timestamp", as_of))
+            .select("source_path", "record_no", *ENRICHED_COLUMNS))

@@ -2,7 +2,9 @@
 
 import os
 import tempfile
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from folio.plans import landing, modeling, streams
@@ -47,69 +49,78 @@ def test_rating_stream_equals_batch(spark, sf001):
 def test_incremental_merge_equals_full_enrichment(spark, sf001):
     root = os.path.join(tempfile.mkdtemp(prefix="merge-"), "state")
     files = read_table(spark, sf001, "review_files")
-    assert landing_stream.merge_new_files(spark, files, root, "2025-01-01", files_per_batch=1, max_batches=1) == 1
+    assert landing_stream.merge_new_files(spark, files, root, files_per_batch=1, max_batches=1) == 1
     # A restart picks up where the first run stopped.
-    landing_stream.merge_new_files(spark, files, root, "2025-01-01", files_per_batch=2)
-    merged = landing_stream.current_enriched(spark, root)
+    landing_stream.merge_new_files(spark, files, root, files_per_batch=2)
+    merged = landing_stream.current_enriched(spark, root, "2025-01-01")
     full = landing.enrich_landed_review_files(spark, sf001, "2025-01-01")
     cols = ["source_path", "record_no", "asin", "asin_overall_avg", "reviewerID_overall_avg",
             "asin_total_votes_count", "reviewerID_helpful_ratio_avg"]
     assert _rows(merged, cols) == _rows(full, cols)
-    assert landing_stream.merge_new_files(spark, files, root, "2025-01-01") == 0
-
-
-def test_relanded_file_replaces_its_rows(spark):
-    from datetime import datetime
-
-    from pyspark.sql import types as T
-
-    schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
-                           T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType())])
-    header = "asin,helpful,overall,reviewText,reviewTime,reviewerID,reviewerName,summary,unixReviewTime\n"
-    # Made-up export files; a.csv lands twice with different reviews.
-    a1 = (header + 'B1,"[1, 2]",5.0,great,,R1,,,1\nB2,,1.0,bad,,R2,,,2\n').encode()
-    a2 = (header + 'B1,"[0, 4]",2.0,meh,,R1,,,3\n').encode()
-    b = (header + 'B1,"[3, 3]",4.0,fine,,R2,,,4\n').encode()
-    first = [("/l/a.csv", datetime(2014, 8, 1), len(a1), bytearray(a1)),
-             ("/l/b.csv", datetime(2014, 8, 2), len(b), bytearray(b))]
-    root = os.path.join(tempfile.mkdtemp(prefix="reland-"), "state")
-    landing_stream.merge_new_files(spark, spark.createDataFrame(first, schema), root, "2025-01-01", files_per_batch=1)
-    later = first + [("/l/a.csv", datetime(2014, 8, 9), len(a2), bytearray(a2))]
-    # The listing now shows the newer copy of a.csv as well.
-    assert landing_stream.merge_new_files(spark, spark.createDataFrame(later, schema), root, "2025-01-01") == 1
-    got = {(r.source_path, r.asin): (r.overall, r.asin_overall_avg, r.asin_total_votes_count, r.reviewerID_overall_avg)
-           for r in landing_stream.current_enriched(spark, root).collect()}
-    assert got == {
-        ("/l/a.csv", "B1"): (2.0, 3.0, 2, 2.0),
-        ("/l/b.csv", "B1"): (4.0, 3.0, 2, 4.0),
-    }
-
-
-def test_merge_replay_after_interrupted_batch(spark, sf001, monkeypatch):
-    root = os.path.join(tempfile.mkdtemp(prefix="replay-"), "state")
-    files = read_table(spark, sf001, "review_files")
-    real = landing_stream._apply_deltas
-    calls = {"n": 0}
-
-    def failing(spark_, table, key, sums, delta, batch_no):
-        # Simulated crash: the second batch dies after its item sums were applied.
-        if batch_no == 1 and key == "reviewerID" and calls["n"] == 0:
-            calls["n"] += 1
-            raise RuntimeError("executor lost")
-        return real(spark_, table, key, sums, delta, batch_no)
-
-    monkeypatch.setattr(landing_stream, "_apply_deltas", failing)
-    try:
-        landing_stream.merge_new_files(spark, files, root, "2025-01-01", files_per_batch=1)
-    except RuntimeError:
-        pass
-    assert calls["n"] == 1
-    landing_stream.merge_new_files(spark, files, root, "2025-01-01", files_per_batch=1)
-    merged = landing_stream.current_enriched(spark, root)
-    full = landing.enrich_landed_review_files(spark, sf001, "2025-01-01")
-    cols = ["source_path", "record_no", "asin_overall_avg", "reviewerID_overall_avg",
-            "asin_total_votes_count", "reviewerID_helpful_ratio_avg"]
-    assert _rows(merged, cols) == _rows(full, cols)
+    assert landing_stream.merge_new_files(spark, files, root) == 0
+
+
+HEADER = "asin,helpful,overall,reviewText,reviewTime,reviewerID,reviewerName,summary,unixReviewTime\n"
+
+
+def _landed(spark, *files):
+    """A listing of (path, day of August 2014, CSV lines)."""
+    rows = [(path, datetime(2014, 8, day), 0, bytearray((HEADER + lines).encode())) for path, day, lines in files]
+    return spark.createDataFrame(rows, landing_stream.LISTING_SCHEMA)
+
+
+# Made-up review exports.
+FIRST = ("/l/a.csv", 1, 'B1,"[1, 2]",5.0,great,,R1,,,1\nB2,,1.0,bad,,R2,,,2\n')
+OTHER = ("/l/b.csv", 2, 'B1,"[3, 3]",4.0,fine,,R2,,,4\n')
+AGAIN = ("/l/a.csv", 9, 'B1,"[0, 4]",2.0,meh,,R1,,,3\n')
+BROKEN = ("/l/a.csv", 10, "too,few\n")
+
+
+def _merged(spark, root):
+    return {(r.source_path, r.asin): (r.overall, r.asin_overall_avg, r.asin_total_votes_count, r.reviewerID_overall_avg)
+            for r in landing_stream.current_enriched(spark, root, "2025-01-01").collect()}
+
+
+@pytest.mark.parametrize("per_batch", [1, 50])
+def test_relanded_file_replaces_its_rows(spark, tmp_path, per_batch):
+    root = str(tmp_path / "state")
+    landing_stream.merge_new_files(spark, _landed(spark, FIRST, OTHER), root, per_batch)
+    assert landing_stream.merge_new_files(spark, _landed(spark, FIRST, OTHER, AGAIN), root) == 1
+    both = {("/l/a.csv", "B1"): (2.0, 3.0, 2, 2.0), ("/l/b.csv", "B1"): (4.0, 3.0, 2, 4.0)}
+    assert _merged(spark, root) == both
+
+    # Two landings of one path in the same batch.
+    at_once = str(tmp_path / "at_once")
+    landing_stream.merge_new_files(spark, _landed(spark, FIRST, OTHER, AGAIN), at_once, per_batch)
+    assert _merged(spark, at_once) == both
+
+    # A landing without a single good record takes the earlier rows away.
+    landing_stream.merge_new_files(spark, _landed(spark, FIRST, OTHER, AGAIN, BROKEN), root, per_batch)
+    assert _merged(spark, root) == {("/l/b.csv", "B1"): (4.0, 4.0, 1, 4.0)}
+
+
+def test_age_follows_the_date_asked_for(spark, tmp_path):
+    root = str(tmp_path / "state")
+    landing_stream.merge_new_files(spark, _landed(spark, OTHER), root)
+    ages = [landing_stream.current_enriched(spark, root, day).first().days_since_review for day in ("2025-01-01", "2025-01-11")]
+    assert ages[1] - ages[0] == 10
+
+
+def test_file_arriving_after_an_interruption_is_kept(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "state")
+
+    def lost(rows):
+        raise RuntimeError("executor lost")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(landing_stream, "clean_texts", lost)
+        with pytest.raises(RuntimeError):
+            landing_stream.merge_new_files(spark, _landed(spark, OTHER), root)
+    # The new file is older than the one whose batch was interrupted.
+    assert landing_stream.merge_new_files(spark, _landed(spark, FIRST, OTHER), root) == 2
+    assert set(_merged(spark, root)) == {("/l/a.csv", "B1"), ("/l/a.csv", "B2"), ("/l/b.csv", "B1")}
+    assert landing_stream.merge_new_files(spark, _landed(spark, FIRST, OTHER), root) == 0
+    assert landing_stream.merge_new_files(spark, _landed(spark, FIRST, OTHER, AGAIN), root) == 1
 
 
 def test_score_stream_across_files_and_restart(spark, sf001):
