@@ -18,12 +18,22 @@ from folio.session import ensure_checkpoint_dir
 # join is a sort-merge join, whose skewed partitions adaptive execution splits.
 MAX_BROADCAST_ROWS = 2_000_000
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage by writing to the session's reliable checkpoint folder
-    (the cluster's ``spark.checkpoint.dir``; a folder is set only if none is)."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    (the cluster's ``spark.checkpoint.dir``; a folder is set only if none is).
+    Shuffle files of the step are deleted once its rows are stored."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        # The setting holds for frames made while it is on.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def attach_by_key(rows: DataFrame, stats: DataFrame, key: str,
