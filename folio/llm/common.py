@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.session import ensure_checkpoint_dir
+from folio.operators.group_stats import materialize
 from folio.sources.tables import read_table
 
 # White space that separates words: space and the control characters 9 to 13.
@@ -28,8 +28,7 @@ def filled(text: str) -> Column:
 def settle(df: DataFrame) -> DataFrame:
     """Compute now and keep the rows in the shared checkpoint folder, so that
     later steps neither repeat the work nor depend on any one executor."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    return materialize(df)
 
 
 def join_settled(left: DataFrame, right: DataFrame, on: list[str] | str, how: str = "inner",

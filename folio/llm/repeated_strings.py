@@ -10,12 +10,13 @@ so a string can only occur twice if its anchor does.
 1. Rank anchors by their 32 bytes; unique ones leave (nearly all do).
 2. Rank the rest together with all text that shares the anchor. Where that
    agrees, every string around the later anchor has occurred before.
-3. Where it differs, at the edges of repeated text, rank the single strings.
+3. Where it differs, at the edges of repeated text, rank what 16 neighbouring
+   strings share, and where that has occurred elsewhere, the single strings.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,10 @@ from folio.llm.hashing import CHUNK, Buffer
 from folio.workers import ship_package
 
 _GRAM = 32
+# Neighbouring strings ranked as one before they are ranked alone.
+_STEP = 16
+# Documents whose strings are hashed together.
+_DOCS = 500
 _PLACE = np.uint64(2 * CHUNK - 1)
 
 
@@ -52,8 +57,9 @@ def _segments(texts: list[str], length: int) -> Iterator[tuple[bytes, np.ndarray
 
 def anchors(texts: list[str], length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Per anchor: the text's number, the first string that has this anchor,
-    how many strings in a row have it, the anchor's hash and the hash of all
-    text these strings cover."""
+    how many strings in a row have it, how far the anchor lies behind the first
+    string's start, the anchor's hash and the hash of all text these strings
+    cover."""
     width = length - _GRAM + 1
     for data, rows, places, bounds in _segments(texts, length):
         buffer = Buffer(data)
@@ -75,7 +81,7 @@ def anchors(texts: list[str], length: int) -> Iterator[tuple[np.ndarray, ...]]:
         begin = starts[first]
         around = buffer.hashes(begin, begin + count + length - 1) + ((chosen[begin] - begin) * 4096 + count).astype(np.uint64)
         owner = part[begin]
-        yield rows[owner], begin - bounds[owner] + places[owner], count, grams[chosen[begin]], around
+        yield rows[owner], begin - bounds[owner] + places[owner], count, chosen[begin] - begin, grams[chosen[begin]], around
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,43 +92,37 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[first], reach[np.append(first[1:] - 1, len(starts) - 1)] if len(starts) else ends
 
 
-def _half_starts(length: int) -> Callable[[Buffer, int, int], np.ndarray]:
-    """Where the halves around an anchor start: one ends with the anchor, the
-    other begins with it. Any string of ``length`` bytes around the anchor
-    holds one of them."""
-    half = (length + _GRAM) // 2
-
-    def starts(buffer: Buffer, start: int, n: int) -> np.ndarray:
-        grams = buffer.hashes(np.arange(start + n - 1, start + length - _GRAM + 1), np.arange(start + n - 1, start + length - _GRAM + 1) + _GRAM)
-        anchor = start + n - 1 + int(np.argmin((grams & ~_PLACE)))
-        both = np.array([anchor + _GRAM - half, anchor])
-        return both[(both >= start) & (both + half <= start + n - 1 + length)]
-
-    return starts
-
-
-def _read_strings(source: DataFrame, edges: DataFrame, size: int,
-                  places: Callable[[Buffer, int, int], np.ndarray]) -> DataFrame:
-    """Hashes of the strings of ``size`` bytes that begin at ``places`` around
-    each of ``edges`` (id, start, n), read from the texts again."""
-    wanted = settle(edges.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("edges")))
+def _read_strings(source: DataFrame, edges: DataFrame, length: int, step: int) -> DataFrame:
+    """Hashes of strings that start in ``edges`` (id, start, n, lead), read
+    from the texts again: for every ``step`` strings in a row, counted from
+    the anchor, the bytes that all of them hold. With a step of 1 these are
+    the strings of ``length`` bytes themselves."""
+    wanted = settle(edges.groupBy("id").agg(F.collect_list(F.struct("start", "n", "lead")).alias("edges")))
+    size = length - step + 1
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, text, own in zip(*(batch[c].to_pylist() for c in ("id", "text", "edges"))):
+        for part in (batch.slice(row, _DOCS) for batch in batches for row in range(0, batch.num_rows, _DOCS)):
+            own = part["edges"].flatten()
+            start, n, lead = (own.field(c).to_numpy().astype(np.int64) for c in ("start", "n", "lead"))
+            last = lead // step
+            count = last - (lead - n + 1) // step + 1
+            before = np.cumsum(np.append(0, count))
+            edge = np.repeat(np.arange(len(count)), count)
+            at = (start + lead - step * last - step * before[:-1])[edge] + step * np.arange(len(edge))
+            bounds = part["edges"].offsets.to_numpy()
+            bounds = before[bounds - bounds[0]]
+            strings = np.empty(len(at), np.uint64)
+            for text, a, b in zip(part["text"].to_pylist(), bounds[:-1], bounds[1:]):
                 data = text.encode("utf-8")
                 for low in range(0, len(data), CHUNK):
-                    inside = [e for e in own if low <= e["start"] < low + CHUNK]
-                    if not inside:
-                        continue
-                    buffer = Buffer(data[low:low + CHUNK + 4 * size])
-                    at = [places(buffer, e["start"] - low, e["n"]) for e in inside]
-                    count = [len(a) for a in at]
-                    at = np.concatenate(at).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), i)), pa.array(np.repeat([e["start"] for e in inside], count)),
-                         pa.array(np.repeat(np.array([e["n"] for e in inside], np.int32), count)), pa.array(at + low),
-                         pa.array(buffer.hashes(at, at + size).view(np.int64))], names=["id", "start", "n", "at", "string"])
+                    inside = a + np.flatnonzero((at[a:b] >= low) & (at[a:b] < low + CHUNK))
+                    if len(inside):
+                        places = at[inside] - low
+                        strings[inside] = Buffer(data[low:low + CHUNK + size]).hashes(places, places + size)
+            ids = np.repeat(part["id"].to_numpy(), np.diff(bounds))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array(start[edge]), pa.array(n[edge].astype(np.int32)), pa.array(at),
+                 pa.array(strings.view(np.int64))], names=["id", "start", "n", "at", "string"])
 
     return join_settled(source, wanted, "id").select("id", "text", "edges").mapInArrow(
         read, "id long, start long, n int, at long, string long")
@@ -139,29 +139,31 @@ def repeated_spans(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["id"].to_numpy()
-            for row, start, count, gram, around in anchors(batch["text"].to_pylist(), length):
+            for row, start, count, lead, gram, around in anchors(batch["text"].to_pylist(), length):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[row]), pa.array(start), pa.array(count.astype(np.int32)),
+                    [pa.array(ids[row]), pa.array(start), pa.array(count.astype(np.int32)), pa.array(lead.astype(np.int32)),
                      pa.array(gram.view(np.int64)), pa.array(around.view(np.int64))],
-                    names=["id", "start", "n", "gram", "around"])
+                    names=["id", "start", "n", "lead", "gram", "around"])
 
-    found = source.mapInArrow(find, "id long, start long, n int, gram long, around long")
+    found = source.mapInArrow(find, "id long, start long, n int, lead int, gram long, around long")
     again = settle(found.groupBy("gram").agg(F.count(F.lit(1)).alias("found")).filter("found > 1").select("gram"))
     ranked = settle(join_settled(found, again, "gram"))
-    firsts = settle(ranked.groupBy("gram", "around").agg(F.min(F.struct("id", "start", "n")).alias("first")))
+    firsts = settle(ranked.groupBy("gram", "around").agg(F.min(F.struct("id", "start", "n", "lead")).alias("first")))
     later = (ranked.join(firsts.hint("merge"), ["gram", "around"])
              .filter((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
              .select("id", "start", (F.col("start") + F.col("n") + length - 1).alias("end")))
 
-    # Anchors found with different surroundings. A string shared in spite of
-    # them reaches far to the left or to the right of the anchor: rank these
-    # halves, then single strings where a half has occurred elsewhere.
+    # Anchors found with different surroundings: rank what neighbouring strings
+    # around them have in common, then single strings where that repeats.
     unlike = firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("gram")
     edges = firsts.join(unlike, "gram").select("first.*")
-    halves = _read_strings(source, edges, (length + _GRAM) // 2, _half_starts(length))
-    common = settle(halves.groupBy("string").agg(F.count(F.lit(1)).alias("found")).filter("found > 1").select("string"))
-    edges = halves.join(common.hint("merge"), "string").select("id", "start", "n").distinct()
-    single = _read_strings(source, edges, length, lambda buffer, start, n: np.arange(start, start + n))
+    step = min(_STEP, length // 4)
+    cores = settle(_read_strings(source, edges, length, step))
+    common = cores.groupBy("string").agg(F.count(F.lit(1)).alias("found")).filter("found > 1").select("string")
+    begin = F.greatest("start", F.col("at") - step + 1)
+    edges = cores.join(common.hint("merge"), "string").select(
+        "id", begin.alias("start"), (F.least(F.col("start") + F.col("n") - 1, "at") - begin + 1).alias("n"), F.lit(0).alias("lead"))
+    single = _read_strings(source, edges, length, 1)
     twice = settle(single.groupBy("string").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("found"))
                    .filter("found > 1").select("string", "first"))
     alone = (single.join(twice.hint("merge"), "string")
