@@ -19,10 +19,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` (smallest node of its component) for every node
     on an edge.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label, which halves the length of label chains, so even a long path
-    settles in about log2(length) rounds. Rounds stop when no label
+    Each round every component takes the smallest label next to any of its
+    nodes. Chains of components that take each other's labels are shortened
+    on the table of components, which holds one row each, so even a long
+    path settles in about log2(length) rounds. Rounds stop when no label
     changes. Labels are checkpointed every round, so lineage stays one round
     long; a round is a few partially aggregated shuffles over edges and
     labels.
@@ -34,13 +34,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         offered = (both.join(labels, both["src"] == labels["node"])
                    .groupBy(F.col("dst").alias("node")).agg(F.min("component").alias("offer")))
-        proposed = materialize(labels.join(offered, "node", "left").select(
-            "node", F.col("component").alias("before"),
-            F.least("component", F.coalesce("offer", "component")).alias("component")))
-        label_of_label = proposed.select(F.col("node").alias("component"), F.col("component").alias("jump"))
-        updated = materialize(proposed.join(label_of_label, "component", "left").select(
-            "node", "before", F.least("component", F.coalesce("jump", "component")).alias("component")))
-        changed = updated.filter(F.col("component") < F.col("before")).count()
-        labels = updated.select("node", "component")
-        if changed == 0:
+        taken = materialize(labels.join(offered, "node").groupBy("component").agg(
+            F.least("component", F.min("offer")).alias("label")))
+        if taken.filter("label < component").isEmpty():
             return labels
+        for _ in range(2):
+            onward = taken.select(F.col("component").alias("label"), F.col("label").alias("next"))
+            taken = materialize(taken.join(onward, "label").select("component", F.col("next").alias("label")))
+        labels = materialize(labels.join(taken, "component").select("node", F.col("label").alias("component")))

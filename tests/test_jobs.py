@@ -110,6 +110,6 @@ def test_connected_components_long_chain(spark):
     # A path 0-1-2-...-299 given in scrambled order; one component.
     order = [(i * 7) % (n - 1) for i in range(n - 1)]
     edges = spark.createDataFrame([(f"v{k:03d}", f"v{k + 1:03d}") for k in order], "src string, dst string")
-    got = connected_components(edges, max_rounds=20).collect()
+    got = connected_components(edges).collect()
     assert len(got) == n
     assert {r.component for r in got} == {"v000"}
