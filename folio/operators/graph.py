@@ -20,12 +20,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     on an edge.
 
     Each round every component takes the smallest label next to any of its
-    nodes. Chains of components that take each other's labels are shortened
-    on the table of components, which holds one row each, so even a long
-    path settles in about log2(length) rounds. Rounds stop when no label
-    changes. Labels are checkpointed every round, so lineage stays one round
-    long; a round is a few partially aggregated shuffles over edges and
-    labels.
+    nodes. Chains of components that take each other's labels are followed to
+    their end by doubling, on the table of components, which holds one row
+    each. At least half of the components still growing vanish in a round,
+    so even a long path settles in about log2(length) rounds. Labels are
+    checkpointed every round, so lineage stays one round long; a round is a
+    few partially aggregated shuffles over edges and labels.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialize(both.distinct())
@@ -38,7 +38,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.least("component", F.min("offer")).alias("label")))
         if taken.filter("label < component").isEmpty():
             return labels
-        for _ in range(2):
+        shortened = True
+        while shortened:
             onward = taken.select(F.col("component").alias("label"), F.col("label").alias("next"))
-            taken = materialize(taken.join(onward, "label").select("component", F.col("next").alias("label")))
+            jumped = materialize(taken.join(onward, "label").select("component", "label", "next"))
+            shortened = not jumped.filter("next < label").isEmpty()
+            taken = jumped.select("component", F.col("next").alias("label"))
         labels = materialize(labels.join(taken, "component").select("node", F.col("label").alias("component")))
