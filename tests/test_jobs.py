@@ -1,5 +1,6 @@
 """End-to-end jobs: brute-force checks, laws and held-out accuracy."""
 
+import math
 import os
 import tempfile
 from datetime import datetime
@@ -9,21 +10,42 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folio.operators.run_log import RUN_SCHEMA
-from folio.operators.sequences import embed_column, hashed_embedding_table
-from folio.plans import landing, modeling, pipelines
+from folio.plans import landing, modeling, pipelines, sequences
 from folio.sources.tables import read_reviews
 
 
-def test_stand_in_encoder_is_masked_mean(spark):
-    ids = [[2, 7, 9, 3, 0, 0], [2, 3, 0, 0, 0, 0]]
-    df = spark.createDataFrame([(i, m, [1 if x else 0 for x in m]) for i, m in enumerate(ids)],
-                               "k int, input_ids array<int>, attention_mask array<int>")
-    got = {r.k: np.array(r.e) for r in df.select("k", embed_column("input_ids", "attention_mask", 12, 8)
-                                                   .alias("e")).collect()}
-    table = hashed_embedding_table(12, 8)
-    for k, row in enumerate(ids):
-        used = [x for x in row if x]
-        assert np.allclose(got[k], table[used].mean(axis=0), atol=1e-6)
+def _direct_state(ids, w):
+    """The encoder position by position, in double precision."""
+    def linear(name, x):
+        return w[f"{name}.weight"] @ x + w[f"{name}.bias"]
+
+    def norm(name, x):
+        return (x - x.mean()) / x.std() * w[f"{name}.scale"] + w[f"{name}.shift"]
+
+    xs = [norm("input_norm", w["word"][t] + w["position"][i]) for i, t in enumerate(ids)]
+    for layer in ("layer1", "layer2"):
+        q, k, v = ([linear(f"{layer}.{part}", x) for x in xs] for part in ("query", "key", "value"))
+        after = []
+        for i, x in enumerate(xs):
+            heads = []
+            for h in (slice(0, 8), slice(8, 16), slice(16, 24), slice(24, 32)):
+                e = [math.exp(q[i][h] @ other[h] / math.sqrt(8)) for other in k]
+                heads.append(sum(s * other[h] for s, other in zip(e, v)) / sum(e))
+            x = norm(f"{layer}.norm1", x + linear(f"{layer}.out", np.concatenate(heads)))
+            inner = np.array([z * (1 + math.erf(z / math.sqrt(2))) / 2 for z in linear(f"{layer}.inner", x)])
+            after.append(norm(f"{layer}.norm2", x + linear(f"{layer}.outer", inner)))
+        xs = after
+    return xs[0]
+
+
+def test_embeddings_match_direct_encoder(spark, sf001):
+    tensors = spark.read.parquet(f"{sf001}/encoder_weights.parquet").collect()
+    w = {r.name: np.array(r["values"], float).reshape(r.shape) for r in tensors}
+    ids = {r._c0: r.input_ids for r in sequences.encode_sequences(spark, sf001).collect()}
+    got = {r._c0: r.embedding for r in sequences.embed_sequences(spark, sf001).collect()}
+    assert got.keys() == ids.keys()
+    for k in sorted(ids, key=lambda k: sum(map(bool, ids[k])))[::40]:
+        assert np.allclose(got[k], _direct_state([t for t in ids[k] if t], w), rtol=0, atol=1e-5)
 
 
 def test_score_embeddings_is_argmax(spark, sf001):
