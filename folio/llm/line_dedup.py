@@ -69,7 +69,7 @@ def boilerplate_lines(docs: DataFrame, max_ratio: float, min_pages: int,
     return frequent(found).withColumnRenamed("lines", "boilerplate")
 
 
-def drop_boilerplate(docs: DataFrame, max_ratio: float = 0.03, min_pages: int = 10,
+def drop_boilerplate(docs: DataFrame, max_ratio: float = 0.03, min_pages: int = 3,
                      site_col: str = "source", text_col: str = "text") -> DataFrame:
     """``docs`` with boilerplate lines taken out of the text, and
     ``n_removed_lines``. All rows and other columns stay.
@@ -77,7 +77,8 @@ def drop_boilerplate(docs: DataFrame, max_ratio: float = 0.03, min_pages: int =
     Lines are compared without the blanks around them; blank lines are never
     boilerplate. Null texts stay null and lose nothing; rows without a site
     count as one site of their own; copies of a page count as one page.
-    Sites with under ``min_pages`` different pages keep every line.
+    Sites with under ``min_pages`` different pages keep every line: what only
+    two pages share may be a quotation.
     """
     per_site = settle(boilerplate_lines(docs, max_ratio, min_pages, site_col, text_col)
                       .select(F.struct("site", "boilerplate").alias("_site")))
