@@ -10,7 +10,7 @@ length.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,10 @@ START, END = 0xFE, 0xFF
 _SYMBOLS = 257
 # Bytes handled at a time inside a task.
 _CHUNK = 1 << 18
+# Bytes of text for each block of documents and each part of the trie.
+_BLOCK = 1 << 23
+# Spreads neighbouring contexts over the parts.
+_SPREAD = 2654435761
 
 
 def _grams(texts: Iterable[str], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -131,13 +135,6 @@ class PartialMatchModel:
         total[left] += self.unseen
         return total
 
-    def score(self, texts: list[str]) -> np.ndarray:
-        """log10 probability of each text, its end included."""
-        scores = np.zeros(len(texts))
-        for owners, grams in _grams(texts, self.order):
-            scores += np.bincount(owners, self.log10(grams), len(texts))
-        return scores
-
 
 def _build(grams: list[tuple[np.ndarray, np.ndarray]], totals: list[tuple[np.ndarray, np.ndarray]]) -> PartialMatchModel:
     """Weights and escapes of every context. ``grams[j]`` holds the sorted
@@ -166,19 +163,93 @@ def _build(grams: list[tuple[np.ndarray, np.ndarray]], totals: list[tuple[np.nda
     return PartialMatchModel(len(grams) - 1, follows, contexts, -float(np.log10(max(1, _SYMBOLS - len(grams[0][0])))))
 
 
-def fit_partial_match(docs: DataFrame, order: int = 4, rarest: float = 1e-7, least: int = 3,
-                      text_col: str = "text") -> PartialMatchModel:
+def _distinct(texts: list[str], order: int) -> np.ndarray:
+    met, size = [np.empty(0, np.uint64)], 0
+    for _, grams in _grams(texts, order):
+        met.append(np.unique(grams))
+        size += len(met[-1])
+        if size > len(met[0]) + 4_000_000:
+            met, size = [np.unique(np.concatenate(met))], 0
+    return np.unique(np.concatenate(met))
+
+
+@dataclass
+class PartialMatchTrie:
+    """The counted trie as a table of grams (``gram``, ``n``, ``part``).
+
+    All that a prediction looks up in contexts of ``near`` bytes or more lies
+    in one part, found by the last ``near`` bytes of the context. ``levels``
+    and ``totals`` are the grams and contexts shorter than that, whose number
+    is bounded by the alphabet and not by the corpus.
+    """
+
+    order: int
+    least: int
+    near: int
+    parts: int
+    grams: DataFrame
+    levels: list[tuple[np.ndarray, np.ndarray]]
+    totals: list[tuple[np.ndarray, np.ndarray]]
+
+    def wanted(self, grams: np.ndarray) -> Iterator[tuple[int, bytes]]:
+        """Each part with the grams to look up there."""
+        near = (grams >> np.uint64(8)) & np.uint64(2 ** (8 * self.near) - 1)
+        part = ((near * np.uint64(_SPREAD)) >> np.uint64(24)) % np.uint64(self.parts)
+        order = np.argsort(part, kind="stable")
+        numbers, first = np.unique(part[order], return_index=True)
+        for number, own in zip(numbers.tolist(), np.split(grams[order], first[1:])):
+            yield number, own.tobytes()
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """``block``, ``grams`` and their ``scores`` (log10 probabilities as
+        packed floats) for rows of ``block``, ``part`` and ``grams``."""
+        order, least, near = self.order, self.least, self.near
+        shared = wanted.sparkSession.sparkContext.broadcast((self.levels, self.totals))
+
+        def predict(trie: pa.Table, asked: pa.Table) -> pa.Table:
+            scores = []
+            if asked.num_rows:
+                keys, counts = trie["gram"].to_numpy().astype(np.uint64), trie["n"].to_numpy()
+                levels, totals = (list(x) for x in shared.value)
+                for j in range(near, order + 1):
+                    part, n = _summed(keys & np.uint64(2 ** (8 * (j + 1)) - 1), counts)
+                    if len(levels) < j or not (n >= least).any():
+                        break
+                    levels.append((part[n >= least], n[n >= least]))
+                    totals.append(_summed((keys >> np.uint64(8)) & np.uint64(2 ** (8 * j) - 1), counts))
+                model = _build(levels, totals)
+                scores = [model.log10(np.frombuffer(g, np.uint64)).astype(np.float32).tobytes() for g in asked["grams"].to_pylist()]
+            return pa.table({"block": asked["block"], "grams": asked["grams"], "scores": pa.array(scores, pa.binary())})
+
+        return (self.grams.groupBy("part").cogroup(wanted.groupBy("part"))
+                .applyInArrow(predict, "block long, grams binary, scores binary"))
+
+    def log10(self, grams: np.ndarray) -> np.ndarray:
+        """log10 probability of each gram's last byte after the bytes before."""
+        rows = [(0, part, bytearray(own)) for part, own in self.wanted(np.unique(grams))]
+        found = self.look_up(self.grams.sparkSession.createDataFrame(rows, "block long, part long, grams binary")).collect()
+        keys, scores = _joined([r["grams"] for r in found], [r["scores"] for r in found])
+        return scores[np.searchsorted(keys, grams)]
+
+
+def _joined(grams: list[bytes], scores: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    keys, values = np.frombuffer(b"".join(grams), np.uint64), np.frombuffer(b"".join(scores), np.float32)
+    order = np.argsort(keys)
+    return keys[order], values[order].astype(np.float64)
+
+
+def fit_partial_match(docs: DataFrame, order: int = 4, least: int = 3, text_col: str = "text") -> PartialMatchTrie:
     """Count the trie over all texts of ``docs`` (null as empty), lower-casing
     A to Z. ``order`` (1 to 6) is the number of bytes a context holds.
 
-    A gram of two bytes or more is kept if it occurs ``least`` times and makes
-    up at least ``rarest`` of all bytes, so there are at most 1 / ``rarest``
-    grams of each length, whatever the corpus.
-    Counts are combined in every task before the shuffle.
+    A gram of two bytes or more is kept if it occurs ``least`` times, whatever
+    the size of the corpus. Counts are combined in every task before the
+    shuffle; the trie stays a table.
     """
     if not 1 <= order <= 6:
         raise ValueError(f"order must be 1 to 6, not {order}")
     ship_package(docs.sparkSession)
+    near = min(3, order)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, met = np.empty(0, np.uint64), np.empty(0, np.int64), []
@@ -202,31 +273,49 @@ def fit_partial_match(docs: DataFrame, order: int = 4, rarest: float = 1e-7, lea
         raise ValueError("no text to learn from")
 
     def frequent(shift: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-        fewest = max(rarest * total, least) if size > 1 else 1
         part = F.shiftright("gram", shift).bitwiseAND(F.lit(2 ** (8 * size) - 1))
-        rows = grams.groupBy(part.alias("part")).agg(F.sum("n").alias("n")).filter(F.col("n") >= fewest).toArrow()
+        rows = (grams.groupBy(part.alias("part")).agg(F.sum("n").alias("n"))
+                .filter(F.col("n") >= (least if size > 1 else 1)).toArrow())
         return _summed(rows["part"].to_numpy().astype(np.uint64), rows["n"].to_numpy())
 
-    levels = [level for j in range(order + 1) if len((level := frequent(0, j + 1))[0])]
-    return _build(levels, [frequent(8, j) for j in range(len(levels))])
+    levels = [level for j in range(near) if len((level := frequent(0, j + 1))[0])]
+    parts = total // _BLOCK + 1
+    context = F.shiftright("gram", 8).bitwiseAND(F.lit(2 ** (8 * near) - 1))
+    part = F.shiftright(context * F.lit(_SPREAD), 24) % F.lit(parts)
+    return PartialMatchTrie(order, least, near, parts, grams.withColumn("part", part), levels,
+                            [frequent(8, j) for j in range(len(levels))])
 
 
-def score_texts(docs: DataFrame, model: PartialMatchModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, model: PartialMatchTrie, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id and ``score``, the log10 probability of
     the whole text with A to Z lower-cased, its end included. The code length
     in bits is -score / log10(2).
 
+    Documents are dealt into blocks of a few megabytes. The different grams of
+    each block are looked up in the trie's parts and sent back to the block.
     Null and empty texts are scored as an immediate end. Repeated rows score
     alike; an empty table gives no rows.
     """
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(shared.value.score(batch["text"].to_pylist()))],
-                                             names=["id", "score"])
-
     source = docs.select(F.col(id_col).alias("id"), filled(text_col).alias("text"))
-    return (source.mapInArrow(score, f"id {source.schema['id'].dataType.simpleString()}, score double")
+    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    source = source.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(size // _BLOCK + 1)))
+    order, deal = model.order, replace(model, grams=None, levels=[], totals=[]).wanted
+
+    def ask(block: pa.Table) -> pa.Table:
+        rows = list(deal(_distinct(block["text"].to_pylist(), order)))
+        return pa.table({"block": pa.array([block["block"][0].as_py()] * len(rows), pa.int64()),
+                         "part": pa.array([part for part, _ in rows], pa.int64()), "grams": pa.array([g for _, g in rows], pa.binary())})
+
+    def score(block: pa.Table, found: pa.Table) -> pa.Table:
+        keys, values = _joined(found["grams"].to_pylist(), found["scores"].to_pylist())
+        scores = np.zeros(block.num_rows)
+        for owners, grams in _grams(block["text"].to_pylist(), order):
+            scores += np.bincount(owners, values[np.searchsorted(keys, grams)], len(scores))
+        return pa.table({"id": block["id"], "score": pa.array(scores)})
+
+    wanted = source.groupBy("block").applyInArrow(ask, "block long, part long, grams binary")
+    found = settle(model.look_up(wanted))
+    return (source.groupBy("block").cogroup(found.groupBy("block"))
+            .applyInArrow(score, f"id {source.schema['id'].dataType.simpleString()}, score double")
             .select(F.col("id").alias(id_col), "score"))
