@@ -20,7 +20,8 @@ def top_k(df: DataFrame, k: int, order: list[Column], position: str = "position"
 
 
 def with_group_position(df: DataFrame, group_cols: list[str], order: list[Column],
-                        position: str = "position", max_broadcast_rows: int = 2_000_000) -> DataFrame:
+                        position: str = "position", max_broadcast_rows: int = 2_000_000,
+                        position_type: str = "int") -> DataFrame:
     """1-based position of every row within its group, in a total ``order``.
 
     Rows are sorted by group and order with range partitioning, so even a
@@ -29,7 +30,8 @@ def with_group_position(df: DataFrame, group_cols: list[str], order: list[Column
     earlier segments plus its place inside its own. The segments table has
     at most partitions + groups rows; it is broadcast when that is small.
     ``order`` must end with a unique column for repeatable output, and
-    group keys must be non-null.
+    group keys must be non-null. Positions beyond the range of an int need
+    ``position_type`` "long".
     """
     # Checkpointed so every use below sees the same partitions and ids.
     ordered = materialize(df.orderBy(*[F.col(c) for c in group_cols], *order)
@@ -43,11 +45,12 @@ def with_group_position(df: DataFrame, group_cols: list[str], order: list[Column
     segments = materialize(segments)
     right = F.broadcast(segments) if segments.count() <= max_broadcast_rows else segments
     joined = ordered.join(right, ["_part", *group_cols])
-    return (joined.withColumn(position, (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("int"))
+    return (joined.withColumn(position, (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast(position_type))
             .drop("_mid", "_part", "_first", "_before"))
 
 
-def with_global_position(df: DataFrame, order: list[Column], position: str = "position") -> DataFrame:
+def with_global_position(df: DataFrame, order: list[Column], position: str = "position",
+                         position_type: str = "int") -> DataFrame:
     """1-based position of every row in a total ``order``, without
     funnelling the rows through one task (see :func:`with_group_position`)."""
-    return with_group_position(df, [], order, position)
+    return with_group_position(df, [], order, position, position_type=position_type)
