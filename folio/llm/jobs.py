@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from folio.llm.common import WORD_GAP, filled, read_documents
 from folio.llm.decontamination import find_benchmark_items
+from folio.llm.filter_audit import audit_filters
+from folio.llm.importance_sampling import resample_towards
 from folio.llm.jaccard_join import link_similar
 from folio.llm.language_model import fit_partial_match, score_texts
 from folio.llm.line_dedup import drop_boilerplate
 from folio.llm.near_passages import find_near_passages
 from folio.llm.packing import pack_documents
+from folio.llm.personal_data import KINDS, find_personal_data, fit_mentions
 from folio.llm.quality_classifier import NeighbourModel, fit_neighbours, labelled_documents, score_quality
 from folio.llm.quality_rules import apply_rules
 from folio.llm.repeated_strings import drop_repeated_strings
@@ -112,3 +115,31 @@ def link_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that nearly repeat an earlier document's."""
     return find_near_passages(read_documents(spark, tables_dir))
+
+
+def audit_filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove in every order, per language."""
+    return audit_filters(read_documents(spark, tables_dir), read_table(spark, tables_dir, "labels"))
+
+
+def draw_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents weighed by likeness to the benchmark texts, and the rank
+    of the 5 % drawn by weight."""
+    return resample_towards(read_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+
+
+def locate_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: strict matches per kind with a
+    checksum of their places, and the places of all finds."""
+    docs = read_documents(spark, tables_dir)
+    found = find_personal_data(docs, fit_mentions(docs))
+    certain = F.filter("spans", lambda s: s["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(places(certain).cast("binary"), 256).alias("base_sha256"),
+                        places(F.col("spans")).alias("spans"))
