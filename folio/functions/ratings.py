@@ -62,6 +62,14 @@ def round_half_even(x, digits: int = 3) -> Column:
     return F.bround(scaled, 0) / F.lit(scale)
 
 
+def round_scaled(x, digits: int = 3) -> Column:
+    """Round the double ``x`` times a power of ten to the nearest whole
+    number, halves to even, and scale back: 2.0035 gives 2.003, as the
+    product is just below 2003.5."""
+    scale = float(10 ** digits)
+    return F.rint(_col(x) * F.lit(scale)) / F.lit(scale)
+
+
 def filled_text_lengths(text="reviewText", summary="summary") -> list[Column]:
     """``review_length`` and ``summary_length``, 0 for null."""
     return [filled_length(text).alias("review_length"), filled_length(summary).alias("summary_length")]

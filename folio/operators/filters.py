@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from folio.functions.ratings import valid_rating
 
-# Columns the enriched review table leaves out.
-RAW_ONLY_COLUMNS = ["helpful", "_c0", "reviewerName", "unixReviewTime", "helpful_votes", "total_votes"]
-
 
 def is_valid_review(text: str = "reviewText", overall: str = "overall",
                     min_chars: int = 10) -> Column:
@@ -29,11 +26,6 @@ def drop_null_text(df: DataFrame, text: str = "reviewText") -> DataFrame:
     return df.filter(F.col(text).isNotNull())
 
 
-def drop_raw_columns(df: DataFrame) -> DataFrame:
-    """Remove the raw-only columns; absent names are ignored."""
-    return df.drop(*RAW_ONLY_COLUMNS)
-
-
 def reject_reason(text: str = "text", batch_id: str = "batch_id", allow_empty_in_batch: bool = True) -> Column:
     """Why a scoring request cannot be scored, or null when it can.
 

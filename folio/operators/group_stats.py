@@ -8,6 +8,8 @@ through one shuffle per key and put a hot key in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,9 +56,10 @@ def attach_by_key(rows: DataFrame, stats: DataFrame, key: str,
     return rows.join(right, cond, "left").drop("_stats_key")
 
 
-def rating_stats(df: DataFrame, key: str, prefix: str, rounded: bool = True) -> DataFrame:
+def rating_stats(df: DataFrame, key: str, prefix: str,
+                 rounding: Callable[[str], Column] = round_half_even) -> DataFrame:
     """Mean, count and sample deviation of the rating (null and NaN
-    ignored) and mean helpful ratio per non-null ``key``.
+    ignored) and mean helpful ratio per non-null ``key``, rounded.
 
     Expects ``overall`` and ``helpful_ratio`` columns.
     """
@@ -67,43 +70,4 @@ def rating_stats(df: DataFrame, key: str, prefix: str, rounded: bool = True) ->
                   F.count(r).alias(f"{prefix}_review_count"),
                   F.stddev_samp(r).alias(f"{prefix}_rating_std"),
                   F.avg("helpful_ratio").alias(f"{prefix}_helpful_ratio")))
-    if rounded:
-        stats = stats.select(
-            key,
-            round_half_even(f"{prefix}_avg_rating").alias(f"{prefix}_avg_rating"),
-            f"{prefix}_review_count",
-            round_half_even(f"{prefix}_rating_std").alias(f"{prefix}_rating_std"),
-            round_half_even(f"{prefix}_helpful_ratio").alias(f"{prefix}_helpful_ratio"),
-        )
-    return stats
-
-
-def mean_rating(overall: str = "overall") -> Column:
-    """Mean rating ignoring null and NaN."""
-    return F.avg(valid_rating(overall))
-
-
-def user_stats(rows: DataFrame) -> DataFrame:
-    """Rounded rating statistics per non-null reviewer (``user_*``)."""
-    return rating_stats(rows, "reviewerID", "user")
-
-
-def item_stats(rows: DataFrame) -> DataFrame:
-    """Rounded rating statistics per non-null item (``item_*``)."""
-    return rating_stats(rows, "asin", "item")
-
-
-def join_user_stats(rows: DataFrame, stats: DataFrame) -> DataFrame:
-    """Reviewer statistics on every row; null reviewers get nulls."""
-    return attach_by_key(rows, stats, "reviewerID", null_key_matches=False)
-
-
-def join_item_stats(rows: DataFrame, stats: DataFrame) -> DataFrame:
-    """Item statistics on every row; null items get nulls."""
-    return attach_by_key(rows, stats, "asin", null_key_matches=False)
-
-
-def stage_row_counts(df: DataFrame, flags: dict[str, Column]) -> DataFrame:
-    """One pass counting the rows that pass each stage, e.g.
-    ``{"rows_loaded": lit(True), "rows_clean": is_valid_review()}``."""
-    return df.agg(*[F.count_if(cond).alias(name) for name, cond in flags.items()])
+    return stats.select(key, *(F.col(c) if c.endswith("_review_count") else rounding(c).alias(c) for c in stats.columns[1:]))

@@ -3,20 +3,21 @@
 Every decision comes from a hash of the row's content, a purpose and a
 seed, so the same input and seed give the same rows however the data is
 partitioned. Exact copies of a row are told apart by an occurrence number
-(1, 2, ... among identical rows): copies are counted with a map-side
-partial aggregation, and groups with very many copies are expanded in
-chunks spread over tasks, so a row repeated billions of times is never
-handled by one task.
+(1, 2, ... among identical rows): copies are found by digest and counted
+with a map-side partial aggregation, and groups with very many copies are
+expanded in chunks spread over tasks, so a row repeated billions of times is
+never handled by one task.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from folio.operators.group_stats import materialize
+from folio.operators.ranking import with_global_position
 
 OCCURRENCE = "_occurrence"
 # Labels of a stratified split are brought to the driver and broadcast with
@@ -27,20 +28,39 @@ COPIES_PER_CHUNK = 100_000
 _UNIT = float(1 << 53)
 
 
-def with_occurrence(df: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """The same rows, each with its occurrence number among exact copies."""
+def row_digest(cols: list[str]) -> Column:
+    """128 bits that tell different rows apart. Equal rows have equal
+    digests; NaN equals NaN and null equals null."""
+    content = [F.col(c).isNull() for c in cols] + [F.col(c) for c in cols]
+    return F.struct(F.xxhash64(*content).alias("a"), F.xxhash64(F.lit("second"), *content).alias("b"))
+
+
+def with_occurrence(df: DataFrame, chunk: int = COPIES_PER_CHUNK, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """The same rows, each with its occurrence number among exact copies.
+
+    Only digests are shuffled to find the rows that have copies. All others
+    are number 1 where they are read; only rows with copies are grouped. If
+    the digests with copies are too many to broadcast, the rows are joined
+    to them by a shuffle.
+    """
     cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    small = (counted.filter(F.col("_copies") <= chunk)
-             .select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias(OCCURRENCE)))
-    big = (counted.filter(F.col("_copies") > chunk)
-           .select(*cols, "_copies",
-                   F.explode(F.sequence(F.lit(0), ((F.col("_copies") - 1) / chunk).cast("int"))).alias("_chunk"))
-           .repartition(F.col("_chunk"))
-           .select(*cols, F.explode(F.sequence(
-               (F.col("_chunk") * chunk + 1).cast("int"),
-               F.least(F.col("_copies"), (F.col("_chunk") + 1) * chunk).cast("int"))).alias(OCCURRENCE)))
-    return small.unionByName(big)
+    rows = df.withColumn("_digest", row_digest(cols))
+    repeated = materialize(rows.groupBy("_digest").agg(F.count(F.lit(1)).alias("_copies"))
+                           .filter(F.col("_copies") > 1).select("_digest"))
+    side = F.broadcast(repeated) if repeated.count() <= max_broadcast_rows else repeated.hint("merge")
+    single = rows.join(side, "_digest", "left_anti").select(*cols, F.lit(1).cast("long").alias(OCCURRENCE))
+    counted = (rows.join(side, "_digest", "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+               .withColumn("_start", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"), F.lit(chunk).cast("long")))))
+    # A row with very many copies is expanded in chunks, each in a task of its own choosing.
+    few = counted.filter(F.col("_copies") <= chunk)
+    many = counted.filter(F.col("_copies") > chunk).repartition(F.col("_start"))
+    numbers = F.sequence(F.col("_start"), F.least(F.col("_copies"), F.col("_start") + (chunk - 1)))
+    return single.unionByName(few.unionByName(many).select(*cols, F.explode(numbers).alias(OCCURRENCE)))
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Every different row once, without shuffling rows that have no copies."""
+    return with_occurrence(df).filter(F.col(OCCURRENCE) == 1).drop(OCCURRENCE)
 
 
 def uniform(seed: int, purpose: str, cols: list[str]) -> Column:
@@ -78,9 +98,9 @@ def sample_exact(df: DataFrame, n: int = 50_000, seed: int = 42) -> DataFrame:
     rows with the smallest draw.
 
     Rows whose draw is above a threshold that keeps comfortably more than
-    ``n`` rows in expectation are dropped first, so each task only holds its
-    few survivors while the smallest ``n`` are picked; if too few survive,
-    the threshold is lifted and the step repeated.
+    ``n`` rows in expectation are dropped first, so few draws are sorted to
+    find the ``n``-th smallest; if too few survive, the threshold is lifted
+    and the step repeated.
     """
     total = df.count()
     if total <= n:
@@ -88,14 +108,23 @@ def sample_exact(df: DataFrame, n: int = 50_000, seed: int = 42) -> DataFrame:
     rows = with_occurrence(df)
     u = uniform(seed, "exact", df.columns + [OCCURRENCE])
     tie = F.xxhash64(F.lit(f"exact-tie:{seed}"), *[F.col(c) for c in df.columns + [OCCURRENCE]])
-    ranked = rows.select("*", u.alias("_u"), tie.alias("_tie"))
+    draw = F.struct(u.alias("u"), tie.alias("tie"), F.col(OCCURRENCE).alias("copy"))
+    ranked = rows.withColumn("_draw", draw)
     fraction = min(1.0, (n + 10 * math.sqrt(n) + 100) / total)
     while True:
-        survivors = ranked.filter(F.col("_u") < F.lit(fraction)) if fraction < 1.0 else ranked
+        survivors = ranked.filter(F.col("_draw.u") < F.lit(fraction)) if fraction < 1.0 else ranked
         if fraction >= 1.0 or survivors.count() >= n:
             break
         fraction = min(1.0, fraction * 2)
-    return survivors.orderBy("_u", "_tie", OCCURRENCE).limit(n).select(*df.columns)
+    # The n-th smallest draw is found on draws alone; rows stay where they are.
+    last = with_global_position(survivors.select("_draw.*"), [F.col("u"), F.col("tie"), F.col("copy")], position_type="long")
+    cut = last.filter(F.col("position") == n).first()
+    return survivors.filter(F.col("_draw") <= _draw_literal(cut)).select(*df.columns)
+
+
+def _draw_literal(draw: Row) -> Column:
+    return F.struct(F.lit(draw["u"]).alias("u"), F.lit(draw["tie"]).cast("long").alias("tie"),
+                    F.lit(draw["copy"]).cast("long").alias("copy"))
 
 
 def stratified_quotas(counts: dict[int, int], test_fraction: float = 0.2) -> dict[int, int]:
@@ -121,7 +150,8 @@ def stratified_split(df: DataFrame, label_col: str, test_fraction: float = 0.2,
 
     The cut is found without sorting a whole label in one task: draws are
     bucketed, bucket counts are accumulated per label to find the bucket
-    holding each label's cut, and only rows of that bucket are ranked.
+    holding each label's cut, and only draws of that bucket are ranked. The
+    rows themselves are compared with the cut where they are read.
     """
     per_label = df.groupBy(label_col).count()
     if per_label.count() > MAX_STRATA:
@@ -133,37 +163,25 @@ def stratified_split(df: DataFrame, label_col: str, test_fraction: float = 0.2,
     n = sum(counts.values())
     buckets = int(min(max(n // 50_000, 1024), 1 << 20))
 
-    rows = with_occurrence(df)
     cols = df.columns + [OCCURRENCE]
     u = uniform(seed, "stratify", cols)
     tie = F.xxhash64(F.lit(f"stratify-tie:{seed}"), *[F.col(c) for c in cols])
-    # Written once to the checkpoint folder: the draws are read twice below
-    # (bucket counts, then the assignment) without redoing the copy count.
-    drawn = materialize(rows.select("*", u.alias("_u"), tie.alias("_tie"),
-                                    F.floor(u * buckets).cast("int").alias("_bucket")))
-
-    spark = df.sparkSession
-    quota_df = spark.createDataFrame([(k, q) for k, q in quotas.items()], [label_col, "_quota"])
-    per_bucket = drawn.groupBy(label_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(label_col).orderBy("_bucket")
-    cum = per_bucket.select(label_col, "_bucket", "_n",
-                            F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_through"))
-    cuts = (cum.join(F.broadcast(quota_df), label_col)
-            .filter((F.col("_through") - F.col("_n") < F.col("_quota")) & (F.col("_through") >= F.col("_quota")))
-            .select(label_col, F.col("_bucket").alias("_cut"),
-                    (F.col("_quota") - (F.col("_through") - F.col("_n"))).alias("_take"))
-            .collect())
-    cut_rows = [(r[0], int(r[1]), int(r[2])) for r in cuts]
-    cut_schema = f"{label_col} {dict(df.dtypes)[label_col]}, _cut int, _take long"
-    cut_df = spark.createDataFrame(cut_rows, cut_schema) if cut_rows else spark.createDataFrame([], cut_schema)
-
-    tagged = drawn.join(F.broadcast(cut_df), label_col, "left")
-    clear = (tagged.filter(F.col("_cut").isNull() | (F.col("_bucket") != F.col("_cut")))
-             .withColumn(split_col, F.when(F.col("_bucket") < F.col("_cut"), F.lit("test")).otherwise(F.lit("train"))))
-    edge = tagged.filter(F.col("_bucket") == F.col("_cut"))
-    rank = F.row_number().over(Window.partitionBy(label_col).orderBy("_u", "_tie", OCCURRENCE))
-    edge = edge.withColumn(split_col, F.when(rank <= F.col("_take"), F.lit("test")).otherwise(F.lit("train")))
-    return clear.select(*df.columns, split_col).unionByName(edge.select(*df.columns, split_col))
+    drawn = with_occurrence(df).withColumn("_draw", F.struct(u.alias("u"), tie.alias("tie"), F.col(OCCURRENCE).alias("copy")))
+    # Labels and draws are all that is stored, sorted or shuffled.
+    draws = materialize(drawn.select(F.col(label_col).alias("label"), F.col("_draw").alias("draw"),
+                                     F.floor(F.col("_draw.u") * buckets).cast("int").alias("bucket")))
+    quota_df = df.sparkSession.createDataFrame(list(quotas.items()), f"label {df.schema[label_col].dataType.simpleString()}, quota long")
+    through = F.sum("n").over(Window.partitionBy("label").orderBy("bucket"))
+    cuts = (draws.groupBy("label", "bucket").agg(F.count(F.lit(1)).alias("n")).withColumn("through", through)
+            .join(F.broadcast(quota_df), "label")
+            .filter((F.col("through") - F.col("n") < F.col("quota")) & (F.col("through") >= F.col("quota")))
+            .select("label", "bucket", (F.col("quota") - F.col("through") + F.col("n")).alias("take")))
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
+    last = (draws.join(F.broadcast(cuts), ["label", "bucket"]).withColumn("rank", rank)
+            .filter(F.col("rank") == F.col("take")).select(F.col("label").alias("_label"), F.col("draw").alias("_last")))
+    tagged = drawn.join(F.broadcast(last), F.col(label_col) == F.col("_label"), "left")
+    in_test = F.coalesce(F.col("_draw") <= F.col("_last"), F.lit(False))
+    return tagged.select(*df.columns, F.when(in_test, F.lit("test")).otherwise(F.lit("train")).alias(split_col))
 
 
 def balanced_class_weights(labels: DataFrame, label_col: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.ml.feature import (
     Tokenizer,
 )
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -242,19 +242,3 @@ def with_vector_entries(df: DataFrame, vector_col: str, out_col: str, index_name
         T.StructField(out_col, _entries_type(index_name, value_name))])
     return df.select(*keep, vector_col).mapInArrow(
         _entries_batches(vector_col, keep, index_name, value_name, out_col), schema)
-
-
-def vector_entries(vector: str | Column, index_name: str, value_name: str) -> Column:
-    """A sparse or dense vector as ``array<struct<index, value>>`` sorted by
-    index. Sparse entries are kept as stored (including explicit zeros);
-    dense vectors list their non-zero entries."""
-
-    def entries(v):
-        if v is None:
-            return None
-        if hasattr(v, "indices"):
-            return [(int(i), float(x)) for i, x in zip(v.indices, v.values)]
-        return [(i, float(x)) for i, x in enumerate(v.toArray()) if x != 0.0]
-
-    udf = F.udf(entries, _entries_type(index_name, value_name), useArrow=True)
-    return udf(F.col(vector) if isinstance(vector, str) else vector)

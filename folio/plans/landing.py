@@ -45,6 +45,18 @@ def land_review_files(spark: SparkSession, tables_dir: str) -> DataFrame:
                       output_path(spark, "landed_quarantine"))
 
 
+def check_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gate before a scheduled run: a report on every landed file (see
+    :func:`folio.sources.landed.check_files`), also written as a table.
+    Fails if no file can be processed, so the run stops there."""
+    report = output_path(spark, "landed_file_check")
+    write_parquet(landed.check_files(_listing(spark, tables_dir)), report)
+    checked = spark.read.parquet(report)
+    if checked.filter(F.col("status") == "ok").isEmpty():
+        raise ValueError(f"no landed file can be processed; see {report}")
+    return checked
+
+
 def enrich_landed_review_files(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Land the files, then enrich all landed rows together exactly as the
     flagship enrichment does, keeping file and record for traceability."""

@@ -16,11 +16,13 @@ from pyspark.sql import types as T
 
 from folio.functions.ratings import class_index, rating_label, sentiment_label
 from folio.operators import evaluation, sampling
-from folio.operators.filters import filter_valid_reviews
+from folio.operators.filters import filter_valid_reviews, reject_reason
+from folio.operators.model_store import current_path, current_version, load_first, promote
 from folio.operators.models import SoftmaxSpec, fit_classifier, nonzero_weights, rating_scores, scoring_model
 from folio.operators.review_features import text_features
 from folio.operators.run_log import append_runs, new_run_id, report_metrics, run_name
 from folio.operators.runs import DEFAULT_EXPERIMENT
+from folio.operators.runs import promote_best_model as promotable_run
 from folio.operators.text_features import (
     FALLBACK_PRESET,
     RATING_PRESET,
@@ -53,7 +55,7 @@ class TrainedModel:
     test_rows: int
     accuracy: float | None
     n_terms: int
-    extra: dict
+    started: dt.datetime
 
 
 # Shared preparation ------------------------------------------------------------
@@ -106,6 +108,11 @@ def fit_partitions(train: DataFrame, rows: int, rows_per_partition: int = 200_00
     return train.coalesce(target)
 
 
+def now_in_seconds() -> dt.datetime:
+    """The time in UTC, in whole seconds as run logs hold it."""
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+
+
 def _predict(model: Transformer, rows: DataFrame, offset: int) -> DataFrame:
     scored = model.transform(rows)
     return scored.withColumn("predicted", (F.col("prediction") + F.lit(offset)).cast("int"))
@@ -126,12 +133,15 @@ def _fit_and_score(data: RatingData, spec: SoftmaxSpec, balanced: bool, offset:
 
 def train_rating_models(reviews: DataFrame, names: list[str]) -> tuple[RatingData, dict]:
     """Fit the named rating models on one shared split. The fits are
-    independent Spark jobs, submitted concurrently from driver threads."""
+    independent Spark jobs, submitted concurrently from driver threads. Each
+    result is the classifier, its test predictions, its accuracy and when
+    its fit began."""
     data = prepare_rating_data(reviews)
 
     def fit(name):
         spec, balanced, _ = RATING_MODELS[name]
-        return name, _fit_and_score(data, spec, balanced)
+        started = now_in_seconds()
+        return name, (*_fit_and_score(data, spec, balanced), started)
 
     with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
         results = dict(pool.map(fit, names))
@@ -140,7 +150,7 @@ def train_rating_models(reviews: DataFrame, names: list[str]) -> tuple[RatingDat
 
 def _rating_model_row(spark, tables_dir, name, with_sparsity=False) -> DataFrame:
     data, results = train_rating_models(read_reviews(spark, tables_dir), [name])
-    classifier, _, acc = results[name]
+    classifier, _, acc, _ = results[name]
     row = [data.train_rows, data.test_rows, data.n_terms, acc["accuracy"]]
     schema = "train_rows bigint, test_rows bigint, n_terms int, accuracy double"
     if with_sparsity:
@@ -175,8 +185,7 @@ def sweep(spark: SparkSession, reviews: DataFrame, log_path: str, experiment: st
     data, results = train_rating_models(reviews, names)
     records = []
     for name in names:
-        classifier, pred, acc = results[name]
-        start = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+        classifier, pred, acc, start = results[name]
         run_id = new_run_id()
         path = output_path(spark, f"runs/{run_id}/model")
         scoring_model(data.vectoriser, classifier).write().overwrite().save(path)
@@ -200,6 +209,39 @@ def model_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
         "model string, train_rows bigint, test_rows bigint, accuracy double")
 
 
+def production_store(spark: SparkSession) -> str:
+    """Where promoted models are kept and looked for first."""
+    return output_path(spark, "models/production")
+
+
+def fallback_store(spark: SparkSession) -> str:
+    """Where fallback models are kept and looked for next."""
+    return output_path(spark, "models/fallback")
+
+
+def promote_best_model(spark: SparkSession, tables_dir: str, experiment: str = DEFAULT_EXPERIMENT,
+                       model_type: str = "sklearn") -> DataFrame:
+    """The experiment's best run if its name holds the requested model type,
+    else no row. The run's model becomes the production model: loaded from
+    where the run saved it or, if it isn't there any more, fitted again with
+    the run's settings on the reviews. A run already in production stays."""
+    chosen = promotable_run(read_table(spark, tables_dir, "model_runs"), experiment, model_type)
+    run = chosen.first()
+    if run and current_version(spark, production_store(spark)) != run["run_id"]:
+        saved = load_first(spark, [output_path(spark, f"runs/{run['run_id']}/model")])
+        if saved:
+            model = saved[0]
+        else:
+            name = next((name for name in RATING_MODELS if f"_{name}_{run['start_time']:%Y%m%d}" in run["run_name"]), None)
+            if name is None:
+                raise ValueError(f"the model of run {run['run_id']} is not saved and its type is not known: {run['run_name']}")
+            data, results = train_rating_models(read_reviews(spark, tables_dir), [name])
+            data.release()
+            model = scoring_model(data.vectoriser, results[name][0])
+        promote(spark, model, production_store(spark), run["run_id"])
+    return chosen.drop("start_time")
+
+
 def log_runs(spark: SparkSession, tables_dir: str, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """Copy the existing run log, append the sweep's three runs, and return
     the new rows as logged."""
@@ -216,15 +258,19 @@ def log_runs(spark: SparkSession, tables_dir: str, experiment: str = DEFAULT_EXP
 
 
 def rating_experiment(spark: SparkSession, tables_dir: str, experiment: str = DEFAULT_EXPERIMENT,
-                      sample_texts: list[str] | None = None) -> DataFrame:
+                      sample_texts: list[str] | None = None, sample_rows: int | None = None) -> DataFrame:
     """Sweep, promote the most accurate model (ties: the later run) with its
     vectoriser as the production model, and score ``sample_texts`` (default:
-    the first three requests)."""
+    the first three requests). ``sample_rows`` limits the experiment to that
+    many reviews, drawn before any is filtered out."""
     log_path = output_path(spark, "run_log")
-    data, results, records = sweep(spark, read_reviews(spark, tables_dir), log_path, experiment)
-    best = max(range(len(records)), key=lambda i: (records[i]["accuracy"], i))
-    production = output_path(spark, "models/production")
-    PipelineModel.load(records[best]["model_path"]).write().overwrite().save(production)
+    reviews = read_reviews(spark, tables_dir)
+    if sample_rows is not None:
+        reviews = sampling.sample_exact(reviews, sample_rows)
+    data, results, records = sweep(spark, reviews, log_path, experiment)
+    best = max(range(len(records)), key=lambda i: (records[i]["accuracy"], records[i]["start_time"], i))
+    production = promote(spark, PipelineModel.load(records[best]["model_path"]), production_store(spark),
+                         records[best]["run_id"])
     if sample_texts:
         smoke = spark.createDataFrame([(t,) for t in sample_texts], "reviewText string")
     else:
@@ -242,22 +288,22 @@ def rating_experiment(spark: SparkSession, tables_dir: str, experiment: str = DE
 def train_sentiment(spark: SparkSession, reviews: DataFrame) -> TrainedModel:
     """Binary L2 logistic regression on TF-IDF unigrams of every review with
     text; label 1 for four stars or more."""
+    started = now_in_seconds()
     with_text = reviews.filter(F.col("reviewText").isNotNull())
     data = prepare_rating_data(with_text, SENTIMENT_PRESET, label_fn=sentiment_label)
     classifier, _, acc = _fit_and_score(data, SoftmaxSpec(family="binomial"), False, offset=0)
     data.release()
     return TrainedModel(scoring_model(data.vectoriser, classifier), data.train_rows, data.test_rows,
-                        acc["accuracy"], data.n_terms, {})
+                        acc["accuracy"], data.n_terms, started)
 
 
 def save_sentiment_run(spark: SparkSession, trained: TrainedModel, log_path: str) -> None:
-    start = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     run_id = new_run_id()
     path = output_path(spark, "models/sentiment")
     trained.model.write().overwrite().save(path)
     append_runs(spark, log_path, [{
         "run_id": run_id, "experiment": "review_sentiment", "run_name": "sentiment_baseline",
-        "model_name": None, "start_time": start,
+        "model_name": None, "start_time": trained.started,
         "params": {"model_type": "LogisticRegression", "max_features": 5000, "test_size": 0.2},
         "metrics": {"accuracy": float(trained.accuracy), "train_samples": float(trained.train_rows),
                     "test_samples": float(trained.test_rows)},
@@ -322,13 +368,13 @@ def score_texts(model: PipelineModel, rows: DataFrame, text_col: str) -> DataFra
     return rating_scores(scored)
 
 
-def train_fallback_model(spark: SparkSession, tables_dir: str, save_paths: list[str] | None = None) -> DataFrame:
-    """Fit the fallback model on the seed sentences, save it where the
-    loader looks, and report each distinct sentence's prediction."""
+def train_fallback_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the fallback model on the seed sentences, save it where
+    :func:`score_with_saved_model` looks, and report each distinct
+    sentence's prediction."""
     seed_rows = read_table(spark, tables_dir, "seed_corpus")
     model, _ = fit_fallback(seed_rows)
-    for path in save_paths or [output_path(spark, "models/fallback")]:
-        model.write().overwrite().save(path)
+    promote(spark, model, fallback_store(spark), "fallback")
     distinct = seed_rows.select("text", F.col("rating").alias("label_rating")).distinct()
     scored = score_texts(model, distinct, "text")
     return scored.select("text", F.col("label_rating").alias("rating"), F.col("rating").alias("predicted"),
@@ -397,13 +443,35 @@ def score_requests_with_fallback(spark: SparkSession, tables_dir: str) -> DataFr
     return scored.select("request_id", "rating", "confidence")
 
 
+def score_with_saved_model(spark: SparkSession, tables_dir: str, locations: list[str] | None = None) -> DataFrame:
+    """Rating and confidence of every valid request from the first saved
+    model among ``locations`` (default: the promoted model, then the saved
+    fallback). Only if none loads is the fallback fitted, and saved for the
+    next run; ``model_source`` is then 'trained', else 'loaded'.
+
+    The table ``scoring_models`` records where each run's model came from.
+    """
+    found = load_first(spark, locations or [production_store(spark), fallback_store(spark)])
+    if found:
+        (model, path), source = found, "loaded"
+    else:
+        model, _ = fit_fallback(read_table(spark, tables_dir, "seed_corpus"))
+        # Saved in the last place looked at, where the next run finds it.
+        path, source = promote(spark, model, (locations or [fallback_store(spark)])[-1], "fallback"), "trained"
+    spark.createDataFrame([(now_in_seconds(), path, source)], "scored_at timestamp, model_path string, model_source string") \
+        .write.mode("append").parquet(output_path(spark, "scoring_models"))
+    valid = read_table(spark, tables_dir, "review_requests").filter(reject_reason().isNull())
+    requests = valid.groupBy("request_id").agg(F.first("text").alias("text"))
+    return score_texts(model, requests, "text").select("request_id", "rating", "confidence", F.lit(source).alias("model_source"))
+
+
 def score_reviews(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Score every distinct request text with a trained rating model
     (default: the five-class model trained on the reviews)."""
     if model_path is None:
         train_rating_model(spark, tables_dir)
         model_path = output_path(spark, "models/logistic_regression")
-    model = PipelineModel.load(model_path)
+    model = PipelineModel.load(current_path(spark, model_path))
     scored = score_texts(model, _distinct_requests(spark, tables_dir), "text")
     return scored.select("request_id", "rating", "confidence")
 
@@ -432,10 +500,11 @@ def fit_embedding_head(embeddings: DataFrame, dim: int = 64, lam: float = 0.001,
     return model, train.count(), classes
 
 
-def train_embedding_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_embedding_head(spark: SparkSession, tables_dir: str, dim: int = 64, penalty: float = 0.001,
+                         classes: int | None = None) -> DataFrame:
     """Fit and save the linear rating head on the embeddings table; one row
     per class with its weights and centred intercept."""
-    model, n, k = fit_embedding_head(read_table(spark, tables_dir, "embeddings"))
+    model, n, _ = fit_embedding_head(read_table(spark, tables_dir, "embeddings"), dim, penalty, classes)
     model.write().overwrite().save(output_path(spark, "models/embedding_head"))
     w = model.coefficientMatrix.toArray()
     b = model.interceptVector.toArray()

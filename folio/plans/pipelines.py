@@ -4,11 +4,11 @@ save/load round trip."""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import sampling
+from folio.operators.model_store import load_first
 from folio.operators.review_features import recommendation_features, text_features
 from folio.plans.modeling import save_sentiment_run, train_hashed, train_sentiment
 from folio.plans.reviews import DEFAULT_AS_OF, enrich_reviews
@@ -77,17 +77,6 @@ def enrich_train_and_featurize(spark: SparkSession, tables_dir: str, as_of=DEFAU
     return spark.read.parquet(out)
 
 
-def load_first(candidates: list[str]) -> tuple[PipelineModel, str]:
-    """Load the first candidate path that holds a saved model."""
-    errors = []
-    for path in candidates:
-        try:
-            return PipelineModel.load(path), path
-        except Exception as exc:
-            errors.append(f"{path}: {type(exc).__name__}")
-    raise FileNotFoundError("no model at any candidate path: " + "; ".join(errors))
-
-
 def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the sentiment model, save it with its vectoriser, load it back
     from the first candidate path that exists and score every review with
@@ -96,7 +85,7 @@ def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     trained = train_sentiment(spark, reviews)
     path = output_path(spark, "models/round_trip")
     trained.model.write().overwrite().save(path)
-    loaded, source = load_first([output_path(spark, "models/absent_candidate"), path])
+    loaded, source = load_first(spark, [output_path(spark, "models/absent_candidate"), path])
     before = trained.model.transform(reviews).select("_c0", "reviewText", F.col("prediction").alias("p0"),
                                                       F.col("probability").alias("v0"))
     after = loaded.transform(before).select(

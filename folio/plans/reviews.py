@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folio.functions.dates import month_start, review_date
-from folio.functions.ratings import rating_label, valid_rating
+from folio.functions.ratings import rating_label, round_scaled, valid_rating
 from folio.functions.text import blank_markup_text as blank_markup
 from folio.functions.votes import VOTES_PATTERN, helpful_ratio, helpful_votes, total_votes, votes_matched
 from folio.operators import filters
@@ -103,7 +103,7 @@ def _with_ratio(reviews: DataFrame, key: str) -> DataFrame:
 
 def reviewer_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rounded rating and helpfulness statistics per non-null reviewer."""
-    return rating_stats(_with_ratio(read_reviews(spark, tables_dir), "reviewerID"), "reviewerID", "user")
+    return rating_stats(_with_ratio(read_reviews(spark, tables_dir), "reviewerID"), "reviewerID", "user", round_scaled)
 
 
 def item_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,12 +24,3 @@ def best_run(spark: SparkSession, tables_dir: str,
 def model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Version numbers of every registered model's runs in start order."""
     return run_ops.model_versions(read_table(spark, tables_dir, "model_runs"))
-
-
-def promote_best_model(spark: SparkSession, tables_dir: str,
-                       experiment: str = run_ops.DEFAULT_EXPERIMENT,
-                       model_type: str = "sklearn") -> DataFrame:
-    """Which logged run would be promoted; see
-    :func:`folio.operators.runs.promote_best_model`. Saving the chosen model
-    happens in the experiment job, where the model exists."""
-    return run_ops.promote_best_model(read_table(spark, tables_dir, "model_runs"), experiment, model_type)

@@ -11,8 +11,8 @@ WITH rows AS (
   SELECT k, avg(r) AS m, count(r) AS c, stddev_samp(r) AS s, avg(hr) AS h FROM rows GROUP BY k
 )
 SELECT k AS reviewerID,
-       round_even(round(m * 1000, 6), 0) / 1000 AS user_avg_rating,
+       round_even(m * 1000, 0) / 1000 AS user_avg_rating,
        CAST(c AS BIGINT) AS user_review_count,
-       round_even(round(s * 1000, 6), 0) / 1000 AS user_rating_std,
-       round_even(round(h * 1000, 6), 0) / 1000 AS user_helpful_ratio
+       round_even(s * 1000, 0) / 1000 AS user_rating_std,
+       round_even(h * 1000, 0) / 1000 AS user_helpful_ratio
 FROM g

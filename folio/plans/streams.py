@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from folio.operators.model_store import current_path
 from folio.plans.modeling import fit_fallback
 from folio.plans.reviews import DEFAULT_AS_OF
 from folio.session import state_path
@@ -29,12 +30,15 @@ def validate_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_review_stream(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Score valid requests from the feed with a loaded rating model
     (default: the fallback model fitted on the seed sentences). Progress is
-    kept per model, so another model scores the feed anew."""
-    root = state_path(spark, "streams/score_requests", f"{tables_dir.rstrip('/')} {model_path or 'fallback'}")
+    kept per fitted model, so a new one saved or promoted at the same place
+    scores the feed anew."""
     if model_path:
-        model = PipelineModel.load(model_path)
+        model = PipelineModel.load(current_path(spark, model_path))
+        fitted = model.uid
     else:
         model, _ = fit_fallback(read_table(spark, tables_dir, "seed_corpus"))
+        fitted = "fallback"
+    root = state_path(spark, "streams/score_requests", f"{tables_dir.rstrip('/')} {fitted}")
     stream = request_stream.request_stream(spark, tables_dir, "review_requests.parquet")
     request_stream.score_requests(stream, model, f"{root}/scored", f"{root}/quarantine",
                                   f"{root}/_checkpoint").awaitTermination()

@@ -4,22 +4,26 @@ The listing has the columns of Spark's ``binaryFile`` source (``path``,
 ``modificationTime``, ``length``, ``content``), so it can come from
 :func:`read_landing_folder` or from a table of already-landed files.
 
-Each file is tokenised in a Python worker (one file is at most a few
-thousand records, and files are spread over tasks); every other step
--- typing, validation, quarantine, enrichment -- is Spark SQL.
+Files are spread over tasks and tokenised in Python workers, which hand
+records on in chunks while they read; every other step -- typing,
+validation, quarantine, enrichment -- is Spark SQL.
 """
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import zipfile
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from typing import IO
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from folio.sources.tables import REVIEW_COLUMNS
 from folio.workers import ship_package
@@ -46,7 +50,9 @@ RAW_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in REVIEW_COLUMNS]
 )
 
-_OUT_COLUMNS = [f.name for f in RAW_SCHEMA.fields]
+# Records and characters collected before a chunk leaves the worker.
+CHUNK_RECORDS = 20_000
+CHUNK_CHARS = 16_000_000
 
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -60,84 +66,108 @@ def file_kind(path: Column) -> Column:
     return F.when(lower.endswith(".csv"), F.lit("csv")).when(lower.endswith(".zip"), F.lit("zip"))
 
 
-def _records(text: str) -> Iterator[list[str]]:
-    """CSV records: comma, double quotes with doubled quotes inside, quoted
-    line breaks, LF or CRLF. Blank lines are not records."""
-    for rec in csv.reader(io.StringIO(text, newline=""), dialect="excel", strict=False):
-        if rec:
-            yield rec
+# A carriage return on its own belongs to its field, but the csv module ends
+# a record there. It is hidden behind a character that Unicode reserves for
+# internal use; that character itself, should it occur, is written as a pair.
+_MARK, _ITSELF, _RETURN = "\ufdd0", "\ufdd0\ufdd1", "\ufdd0\ufdd2"
 
 
-def _file_rows(path: str, member: str | None, data: bytes) -> Iterator[dict]:
+def _hide_returns(lines: Iterable[str]) -> Iterator[str]:
+    for line in lines:
+        end = "\r\n" if line.endswith("\r\n") else "\n" if line.endswith("\n") else ""
+        body = line[:len(line) - len(end)]
+        if "\r" in body or _MARK in body:
+            line = body.replace(_MARK, _ITSELF).replace("\r", _RETURN) + end
+        yield line
+
+
+def read_records(lines: Iterable[str]) -> Iterator[list[str]]:
+    """CSV records from lines that end at line feeds: comma, double quotes
+    with doubled quotes inside, quoted line breaks. A record ends at LF or
+    CRLF only. Blank lines are not records."""
+    for record in csv.reader(_hide_returns(lines), strict=False):
+        if record:
+            yield [field.replace(_RETURN, "\r").replace(_ITSELF, _MARK) if _MARK in field else field for field in record]
+
+
+def _open_csv(path: str, kind: str, content: bytes) -> tuple[str | None, Callable[[], IO[bytes]]]:
+    """The name inside its archive, if any, and a way to read a file's CSV.
+    Raises LookupError for an archive without one."""
+    if kind != "zip":
+        return None, lambda: io.BytesIO(content)
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    member = next((m for m in archive.infolist() if m.filename.lower().endswith(".csv")), None)
+    if member is None:
+        raise LookupError(path)
+    return member.filename, lambda: archive.open(member)
+
+
+def _check_readable(file: IO[bytes]) -> None:
+    """Read a file through in blocks; raises if its archive is damaged or its text isn't UTF-8."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    while block := file.read(1 << 20):
+        decoder.decode(block)
+    decoder.decode(b"", final=True)
+
+
+def file_rows(path: str, kind: str, content: bytes) -> Iterator[tuple]:
+    """Rows of :data:`RAW_SCHEMA` for one file, made while it is read: its
+    header as record 0, then its records; or one row with an ``error``."""
+    missing = (None,) * len(REVIEW_COLUMNS)
+    member = None
     try:
-        text = data.decode("utf-8-sig")
+        member, reopen = _open_csv(path, kind, content)
+        with reopen() as file:
+            _check_readable(file)
+    except LookupError:
+        yield path, None, None, None, None, "no_csv_member", *missing
+        return
     except UnicodeDecodeError:
-        yield {"source_path": path, "member_name": member, "error": "not_utf8"}
+        yield path, member, None, None, None, "not_utf8", *missing
         return
-    records = _records(text)
-    header = next(records, None)
-    if header is None:
-        yield {"source_path": path, "member_name": member, "error": "no_header"}
+    except (zipfile.BadZipFile, zlib.error, NotImplementedError, OSError, RuntimeError, EOFError):
+        yield path, None, None, None, None, "unreadable_archive", *missing
         return
-    positions = {}
-    for i, name in enumerate(header):
-        if i == 0 and name == "":
-            continue  # unnamed leading index column
-        if name in REVIEW_COLUMNS and name not in positions:
-            positions[name] = i
-    for no, rec in enumerate(records, start=1):
-        row = {"source_path": path, "member_name": member, "record_no": no,
-               "n_fields": len(rec), "header_fields": len(header)}
-        for name, i in positions.items():
-            if i < len(rec):
-                row[name] = rec[i]
-        yield row
-
-
-def _archive_rows(path: str, data: bytes) -> Iterator[dict]:
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(data))
-        member = next((m for m in archive.infolist() if m.filename.lower().endswith(".csv")), None)
-        if member is None:
-            yield {"source_path": path, "error": "no_csv_member"}
+    with io.TextIOWrapper(reopen(), "utf-8-sig", newline="\n") as lines:
+        records = read_records(lines)
+        header = next(records, None)
+        if header is None:
+            yield path, member, None, None, None, "no_header", *missing
             return
-        payload = archive.read(member)
-    except (zipfile.BadZipFile, OSError, RuntimeError, EOFError):
-        yield {"source_path": path, "error": "unreadable_archive"}
-        return
-    yield from _file_rows(path, member.filename, payload)
-
-
-_INT_COLUMNS = ("record_no", "n_fields", "header_fields")
+        # The first column may be an unnamed index. Of equal names the first counts.
+        places = [header.index(name) if name in header else None for name in REVIEW_COLUMNS]
+        named = (None if place is None else header[place] for place in places)
+        yield path, member, 0, len(header), len(header), None, *named
+        for number, record in enumerate(records, 1):
+            values = (record[place] if place is not None and place < len(record) else None for place in places)
+            yield path, member, number, len(record), len(header), None, *values
 
 
-def _frame(rows: list[dict]) -> pd.DataFrame:
-    data = {}
-    for c in _OUT_COLUMNS:
-        values = [r.get(c) for r in rows]
-        data[c] = pd.array(values, dtype="Int32") if c in _INT_COLUMNS else pd.Series(values, dtype=object)
-    return pd.DataFrame(data)
+def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    csv.field_size_limit((1 << 31) - 1)  # no file is larger
+    schema = to_arrow_schema(RAW_SCHEMA)
+    rows: list[tuple] = []
+    chars = 0
 
+    def chunk() -> pa.RecordBatch:
+        columns = zip(*rows) if rows else ((),) * len(schema)
+        return pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(columns, schema)], schema=schema)
 
-def _tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    csv.field_size_limit(1 << 30)
     for batch in batches:
-        rows: list[dict] = []
         for path, kind, content in zip(batch["path"], batch["kind"], batch["content"]):
-            if kind == "zip":
-                rows.extend(_archive_rows(path, content))
-            else:
-                rows.extend(_file_rows(path, None, content))
-            if len(rows) >= 20_000:
-                yield _frame(rows)
-                rows = []
-        if rows:
-            yield _frame(rows)
+            for row in file_rows(path.as_py(), kind.as_py(), content.as_py()):
+                rows.append(row)
+                chars += sum(map(len, filter(None, row[6:])))
+                if len(rows) >= CHUNK_RECORDS or chars >= CHUNK_CHARS:
+                    yield chunk()
+                    rows, chars = [], 0
+    yield chunk()
 
 
 def raw_records(files: DataFrame, kinds: tuple[str, ...] = ("csv", "zip"),
-                min_tasks: int | None = None) -> DataFrame:
+                min_tasks: int | None = None, headers: bool = False) -> DataFrame:
     """One row per CSV record (fields as raw strings) or per file-level error.
+    With ``headers`` each file's header comes as record 0, absent names null.
 
     ``kinds`` selects plain CSV files and/or ZIP archives by suffix; other
     files are ignored. A listing with fewer partitions than ``min_tasks``
@@ -151,7 +181,8 @@ def raw_records(files: DataFrame, kinds: tuple[str, ...] = ("csv", "zip"),
     target = min_tasks or spark.sparkContext.defaultParallelism
     if listing.rdd.getNumPartitions() < target:
         listing = listing.repartition(target)
-    return listing.mapInPandas(_tokenise, RAW_SCHEMA)
+    records = listing.mapInArrow(_tokenise, RAW_SCHEMA)
+    return records if headers else records.filter(F.coalesce("record_no", F.lit(1)) > 0)
 
 
 def _typed_value(name: str) -> Column:
@@ -200,3 +231,34 @@ LANDED_COLUMNS = ["source_path", "record_no"] + REVIEW_COLUMNS
 def landed_reviews(typed: DataFrame) -> DataFrame:
     """Well-formed records as review rows keyed by file and record number."""
     return typed.filter(is_well_formed()).select(*LANDED_COLUMNS)
+
+
+def check_files(files: DataFrame) -> DataFrame:
+    """One row per file, saying whether it can be processed.
+
+    ``status`` is the first that applies: 'ignored' (neither CSV nor ZIP by
+    suffix), 'no_csv' (archive unreadable or without a CSV), 'no_header'
+    (nothing to read a header from), 'missing_columns', 'no_records' or
+    'ok'. ``missing_columns`` names the review columns its header lacks;
+    ``records`` counts well-formed ones, ``unrated`` and ``without_text``
+    those lacking a valid rating or a text, ``malformed`` the quarantined.
+    """
+    rows = raw_records(files, headers=True)
+    header = F.col("record_no") == 0
+    good = is_well_formed() & ~header
+    absent = F.array_compact(F.array(*(F.when(F.col(c).isNull(), F.lit(c)) for c in REVIEW_COLUMNS)))
+    per_file = rows.groupBy("source_path").agg(
+        F.first("error", ignorenulls=True).alias("error"),
+        F.first(F.when(header, absent), ignorenulls=True).alias("missing_columns"),
+        F.count_if(good).alias("records"),
+        F.count_if((F.col("record_no") > 0) & ~is_well_formed()).alias("malformed"),
+        F.count_if(good & _typed_value("overall").isNull()).alias("unrated"),
+        F.count_if(good & _typed_value("reviewText").isNull()).alias("without_text"))
+    status = (F.when(file_kind(F.col("source_path")).isNull(), "ignored")
+              .when(F.col("error").isin("no_csv_member", "unreadable_archive"), "no_csv")
+              .when(F.col("error").isNotNull(), "no_header")
+              .when(F.size("missing_columns") > 0, "missing_columns")
+              .when(F.col("records") == 0, "no_records").otherwise("ok"))
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("records", "malformed", "unrated", "without_text")]
+    return (files.select(F.col("path").alias("source_path")).join(per_file, "source_path", "left")
+            .select("source_path", status.alias("status"), "missing_columns", *counts))

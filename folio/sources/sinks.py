@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# How a CSV preview writes null, to tell it from the empty text.
+NULL_MARK = "\\N"
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: list[str] | None = None) -> str:
     """Write a Parquet dataset, replacing earlier output by default."""
@@ -39,7 +43,7 @@ def write_csv_preview(df: DataFrame, path: str, order_by: list[str], n: int = 10
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("quoteAll", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("lineSep", "\n")
+     .option("lineSep", "\n").option("nullValue", NULL_MARK)
      .csv(path))
     return path
 
@@ -49,4 +53,4 @@ def read_csv_preview(spark: SparkSession, path: str, schema) -> DataFrame:
     return (spark.read.schema(schema).option("header", True).option("multiLine", True)
             .option("quote", '"').option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+            .option("nullValue", NULL_MARK).csv(path))

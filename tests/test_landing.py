@@ -6,10 +6,13 @@ import zipfile
 from datetime import datetime
 
 import pandas as pd
+import pyarrow as pa
+import pytest
 from pyspark.sql import types as T
 
 from folio.plans import landing
 from folio.sources import landed
+from folio.sources.tables import REVIEW_COLUMNS
 
 LISTING = T.StructType([
     T.StructField("path", T.StringType()),
@@ -145,3 +148,41 @@ def test_landed_plus_quarantined_cover_every_record(spark, sf01):
         well_formed = sum(1 for rec in body if len(rec) == len(header))
         assert landed_n.get(r.path, 0) == well_formed
         assert len(bad.get(r.path, [])) == len(body) - well_formed
+
+
+def test_only_line_feeds_end_records():
+    # U+FDD0 is the character that hides a lone carriage return while parsing.
+    lines = ["a,b\n", 'x\ry,"q\rr\n', "s\r\n", 't"\r\n', "\r\n", "\ufdd0,\ufdd0\r\n", "last,\r"]
+    assert list(landed.read_records(lines)) == [["a", "b"], ["x\ry", "q\rr\ns\r\nt"], ["\ufdd0", "\ufdd0"], ["last", "\r"]]
+
+
+def test_records_leave_in_chunks(monkeypatch):
+    monkeypatch.setattr(landed, "CHUNK_RECORDS", 10)
+    content = ",".join(REVIEW_COLUMNS) + "\n" + "B1,,5,some text,,,,,\n" * 95
+    batch = pa.RecordBatch.from_pydict({"path": ["a.csv"], "kind": ["csv"], "content": [content.encode()]})
+    sizes = [chunk.num_rows for chunk in landed._tokenise(iter([batch]))]
+    assert sizes == [10] * 9 + [6]
+
+
+def test_file_check(spark):
+    # Made-up files, one per status.
+    head = ",".join(REVIEW_COLUMNS)
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as z:
+        z.writestr("readme.txt", "no table here")
+    files = {"/ok.CSV": f"﻿{head}\nB1,,5,a text,,,,,\nB2,,five,,,,,,\nB3,too few\n", "/ignored.txt": "x", "/none.zip": archive.getvalue(),
+             "/broken.zip": b"PK", "/bare.csv": "﻿", "/few.csv": ",asin,overall,ReviewText\n0,B1,4,x\n", "/empty.csv": head + "\r\n"}
+    table = listing(spark, [(path, c if isinstance(c, bytes) else c.encode()) for path, c in files.items()])
+    got = {r[0]: tuple(r)[1:] for r in landed.check_files(table).collect()}
+    lacking = [c for c in REVIEW_COLUMNS if c not in ("asin", "overall")]
+    assert got == {"/ok.CSV": ("ok", [], 2, 1, 1, 1), "/ignored.txt": ("ignored", None, 0, 0, 0, 0), "/none.zip": ("no_csv", None, 0, 0, 0, 0),
+                   "/broken.zip": ("no_csv", None, 0, 0, 0, 0), "/bare.csv": ("no_header", None, 0, 0, 0, 0),
+                   "/few.csv": ("missing_columns", lacking, 1, 0, 0, 1), "/empty.csv": ("no_records", [], 0, 0, 0, 0)}
+
+
+def test_file_check_agrees_with_landing_and_stops_without_usable_files(spark, sf01, tmp_path):
+    checked = landing.check_landed_files(spark, sf01).collect()
+    assert sum(r["records"] for r in checked) == landing.land_review_files(spark, sf01).count()
+    listing(spark, [("/note.txt", b"x")]).write.parquet(str(tmp_path / "review_files.parquet"))
+    with pytest.raises(ValueError, match="no landed file"):
+        landing.check_landed_files(spark, str(tmp_path))

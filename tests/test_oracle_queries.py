@@ -2,7 +2,7 @@
 
 import pytest
 
-from folio.plans import requests, reviews, runs, streams, text
+from folio.plans import modeling, requests, reviews, runs, streams, text
 from folio.plans.sql import load
 from tests.oracle import assert_same
 
@@ -37,7 +37,7 @@ QUERIES = {
     "run_leaderboard": runs.run_leaderboard,
     "best_run": runs.best_run,
     "model_versions": runs.model_versions,
-    "promote_best_model": runs.promote_best_model,
+    "promote_best_model": modeling.promote_best_model,
 }
 
 

@@ -151,3 +151,15 @@ def test_vector_entries_keep_explicit_zeros(spark):
     assert got == {1: [(1, 0.0), (4, 2.5)], 2: [], 3: [(1, 3.0)]}
     sparse_only = df.filter("k < 3").repartition(1)
     assert {r.k: len(r.e) for r in with_vector_entries(sparse_only, "v", "e", "i", "x", ["k"]).collect()} == {1: 2, 2: 0}
+
+
+def test_splitting_shuffles_only_text_that_has_copies(spark, sf01):
+    from folio.operators.filters import filter_valid_reviews
+    from tests.test_plans import plan_of
+
+    reviews = filter_valid_reviews(spark.read.parquet(f"{sf01}/book_reviews.parquet")).withColumn("label", F.col("overall").cast("int"))
+    for split in (sampling.stratified_split(reviews, "label"), sampling.random_split(reviews), sampling.sample_exact(reviews, 500)):
+        plan = split._jdf.queryExecution().optimizedPlan().toString()
+        # Whatever is grouped by all columns was first reduced to rows whose digest repeats.
+        assert plan.count("Aggregate [_c0") == plan.count("LeftSemi") > 0
+        assert "SortMergeJoin" not in plan_of(split)
