@@ -9,6 +9,7 @@ rows independently, with no shuffle, and saves with Spark ML persistence.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
@@ -103,8 +104,9 @@ def word_terms(df: DataFrame, text_col: str = "reviewText", ngrams: int = 2,
     return PipelineModel(stages=word_token_stages(text_col, ngrams, stop_words)).transform(df)
 
 
-def term_statistics(docs: DataFrame, terms_col: str = "terms") -> DataFrame:
-    """``doc_freq`` and ``total_count`` per term in one pass.
+def term_statistics(docs: DataFrame, terms_col: str = "terms", by: Sequence[str] = ()) -> DataFrame:
+    """``doc_freq`` and ``total_count`` per term, and per value of the ``by``
+    columns if given, in one pass.
 
     Each row emits (term, 1, 0) per occurrence and (term, 0, 1) per
     distinct term; one aggregation, partially combined on the map side,
@@ -114,8 +116,8 @@ def term_statistics(docs: DataFrame, terms_col: str = "terms") -> DataFrame:
                                                                     F.lit(0).alias("d")))
     presence = F.transform(F.array_distinct(F.col(terms_col)),
                            lambda t: F.struct(t.alias("term"), F.lit(0).alias("n"), F.lit(1).alias("d")))
-    return (docs.select(F.inline(F.concat(occurrences, presence)))
-            .groupBy("term")
+    return (docs.select(*by, F.inline(F.concat(occurrences, presence)))
+            .groupBy(*by, "term")
             .agg(F.sum("d").cast("bigint").alias("doc_freq"), F.sum("n").cast("bigint").alias("total_count")))
 
 
@@ -127,8 +129,12 @@ def fit_vocabulary(docs: DataFrame, min_df: int, max_features: int, terms_col: s
     """
     if max_features > MAX_VOCABULARY:
         raise ValueError(f"max_features above {MAX_VOCABULARY}")
-    stats = term_statistics(docs, terms_col).filter(F.col("doc_freq") >= min_df)
-    kept = stats.orderBy(F.col("total_count").desc(), F.col("term").asc()).limit(max_features)
+    return choose_terms(term_statistics(docs, terms_col), min_df, max_features)
+
+
+def choose_terms(stats: DataFrame, min_df: int, max_features: int) -> DataFrame:
+    """The vocabulary for already counted terms; see :func:`fit_vocabulary`."""
+    kept = stats.filter(F.col("doc_freq") >= min_df).orderBy(F.col("total_count").desc(), F.col("term").asc()).limit(max_features)
     return kept.select(
         "term",
         (F.row_number().over(Window.orderBy("term")) - 1).cast("int").alias("term_index"),

@@ -274,7 +274,7 @@ def rating_experiment(spark: SparkSession, tables_dir: str, experiment: str = DE
     if sample_texts:
         smoke = spark.createDataFrame([(t,) for t in sample_texts], "reviewText string")
     else:
-        smoke = (_distinct_requests(spark, tables_dir).orderBy("request_id").limit(3)
+        smoke = (one_text_per_request(spark, tables_dir).orderBy("request_id").limit(3)
                  .select(F.col("text").alias("reviewText")))
     rating_scores(PipelineModel.load(production).transform(smoke)).select("reviewText", "rating", "confidence") \
         .write.mode("overwrite").parquet(output_path(spark, "experiment_sample_scores"))
@@ -429,17 +429,18 @@ def cross_entropy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.cross_entropy(fallback_predictions(spark, tables_dir))
 
 
-def _distinct_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per request id with non-null text (redeliveries are copies)."""
+def one_text_per_request(spark: SparkSession, tables_dir: str, *more: str) -> DataFrame:
+    """One row per request id with non-null text (redeliveries are copies),
+    with its text and the columns ``more``."""
     requests = read_table(spark, tables_dir, "review_requests").filter(F.col("text").isNotNull())
-    return requests.groupBy("request_id").agg(F.first("text").alias("text"))
+    return requests.groupBy("request_id").agg(*(F.first(c).alias(c) for c in ("text", *more)))
 
 
 def score_requests_with_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating and confidence for every distinct request text from the model
     fitted on the seed sentences (used when no trained model exists)."""
     model, _ = fit_fallback(read_table(spark, tables_dir, "seed_corpus"))
-    scored = score_texts(model, _distinct_requests(spark, tables_dir), "text")
+    scored = score_texts(model, one_text_per_request(spark, tables_dir), "text")
     return scored.select("request_id", "rating", "confidence")
 
 
@@ -472,7 +473,7 @@ def score_reviews(spark: SparkSession, tables_dir: str, model_path: str | None =
         train_rating_model(spark, tables_dir)
         model_path = output_path(spark, "models/logistic_regression")
     model = PipelineModel.load(current_path(spark, model_path))
-    scored = score_texts(model, _distinct_requests(spark, tables_dir), "text")
+    scored = score_texts(model, one_text_per_request(spark, tables_dir), "text")
     return scored.select("request_id", "rating", "confidence")
 
 

@@ -24,7 +24,7 @@ def validate_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = state_path(spark, "streams/validate_requests", tables_dir)
     stream = request_stream.request_stream(spark, tables_dir, "review_requests.parquet")
     request_stream.validate_requests(stream, f"{root}/quarantine", f"{root}/_checkpoint").awaitTermination()
-    return request_stream.read_result(spark, f"{root}/quarantine")
+    return request_stream.read_result(spark, f"{root}/quarantine", request_stream.QUARANTINED)
 
 
 def score_review_stream(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
@@ -42,7 +42,7 @@ def score_review_stream(spark: SparkSession, tables_dir: str, model_path: str |
     stream = request_stream.request_stream(spark, tables_dir, "review_requests.parquet")
     request_stream.score_requests(stream, model, f"{root}/scored", f"{root}/quarantine",
                                   f"{root}/_checkpoint").awaitTermination()
-    return request_stream.read_result(spark, f"{root}/scored")
+    return request_stream.read_result(spark, f"{root}/scored", request_stream.SCORED)
 
 
 def rating_distribution_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from folio.functions.dates import utc_date
 from folio.operators.filters import reject_reason
 from folio.operators.models import rating_scores
 
@@ -26,17 +27,30 @@ def request_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet
 # against earlier output; above it the check is a shuffle join.
 MAX_BROADCAST_KEYS = 5_000_000
 
+_KEYS = "request_id bigint, batch_id bigint, received_at timestamp"
+QUARANTINED = f"{_KEYS}, reject_reason string"
+SCORED = f"{_KEYS}, rating double, confidence double"
+_DAY = "received_day"
 
-def _existing_keys(spark: SparkSession, table: str, batch_id: int, keys: DataFrame) -> DataFrame:
-    """Request ids already written by earlier micro-batches (this batch's own
-    folder excluded, so a replayed batch rewrites the same rows)."""
+
+def _new_rows(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """``rows`` without request ids that earlier micro-batches have written
+    (this batch's own folder excluded, so a replayed batch rewrites the same
+    rows). A redelivery repeats the time of receipt, so only the output of
+    the days at hand is read."""
+    spark = rows.sparkSession
     try:
-        done = spark.read.parquet(table)
-    except AnalysisException:
-        return keys.limit(0)
-    earlier = done.filter(F.col("batch_id_") != batch_id).select("request_id")
+        done = spark.read.schema(f"request_id bigint, {_DAY} date, batch_id_ bigint").parquet(table)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return rows
+    days = [row[0] for row in rows.select(utc_date("received_at")).distinct().collect()]
+    keys = rows.select("request_id")
     small = keys.count() <= MAX_BROADCAST_KEYS
-    return earlier.join(F.broadcast(keys) if small else keys, "request_id", "left_semi")
+    earlier = (done.filter((F.col("batch_id_") != batch_id) & F.col(_DAY).isin(days)).select("request_id")
+               .join(F.broadcast(keys) if small else keys, "request_id", "left_semi"))
+    return rows.join(earlier, "request_id", "left_anti")
 
 
 def _first_delivery(rows: DataFrame) -> DataFrame:
@@ -45,17 +59,16 @@ def _first_delivery(rows: DataFrame) -> DataFrame:
 
 
 def _write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    rows.write.mode("overwrite").parquet(f"{table}/batch_id_={batch_id}")
+    (rows.withColumn(_DAY, utc_date("received_at")).write.mode("overwrite").partitionBy(_DAY)
+     .parquet(f"{table}/batch_id_={batch_id}"))
 
 
 def quarantine_batch(batch: DataFrame, batch_id: int, quarantine: str) -> None:
     """Append this batch's new invalid requests to the quarantine table."""
-    spark = batch.sparkSession
     bad = _first_delivery(batch.select("request_id", "batch_id", "received_at",
                                        reject_reason().alias("reject_reason"))
                           .filter(F.col("reject_reason").isNotNull()))
-    keys = bad.select("request_id")
-    new = bad.join(_existing_keys(spark, quarantine, batch_id, keys), "request_id", "left_anti")
+    new = _new_rows(bad, quarantine, batch_id)
     _write_batch(new.select("request_id", "batch_id", "received_at", "reject_reason"), quarantine, batch_id)
 
 
@@ -70,13 +83,11 @@ def validate_requests(requests: DataFrame, quarantine: str, checkpoint: str,
 
 def score_batch(batch: DataFrame, batch_id: int, model: PipelineModel, output: str, quarantine: str) -> None:
     """Quarantine invalid requests; score new valid ones and append them."""
-    spark = batch.sparkSession
     batch = batch.persist()
     quarantine_batch(batch, batch_id, quarantine)
     valid = _first_delivery(batch.filter(reject_reason().isNull())
                             .select("request_id", "batch_id", "received_at", "text"))
-    keys = valid.select("request_id")
-    new = valid.join(_existing_keys(spark, output, batch_id, keys), "request_id", "left_anti")
+    new = _new_rows(valid, output, batch_id)
     scored = rating_scores(model.transform(new.withColumn("reviewText", F.col("text"))))
     _write_batch(scored.select("request_id", "batch_id", "received_at", "rating", "confidence"), output, batch_id)
     batch.unpersist()
@@ -93,6 +104,7 @@ def score_requests(requests: DataFrame, model: PipelineModel, output: str, quara
     return writer.start()
 
 
-def read_result(spark: SparkSession, table: str) -> DataFrame:
-    """A stream's output table without its micro-batch column."""
-    return spark.read.parquet(table).drop("batch_id_")
+def read_result(spark: SparkSession, table: str, columns: str) -> DataFrame:
+    """A stream's output table, without the columns its folders are named for."""
+    rows = spark.read.schema(columns).parquet(table)
+    return rows.drop("batch_id_", _DAY)

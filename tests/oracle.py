@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["book_reviews", "review_files", "review_requests", "seed_corpus", "model_runs",
+TABLES = ["book_reviews", "book_editions", "review_files", "review_requests", "seed_corpus", "model_runs",
           "subword_vocab", "embeddings"]
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from folio.plans import modeling, requests, reviews, runs, streams, text
+from folio.plans import books, modeling, requests, reviews, runs, streams, text
 from folio.plans.sql import load
 from tests.oracle import assert_same
 
@@ -32,6 +32,8 @@ QUERIES = {
     "reviewer_rating_bias": reviews.reviewer_rating_bias,
     "helpful_review_traits": reviews.helpful_review_traits,
     "seasonal_rating_pattern": reviews.seasonal_rating_pattern,
+    "reviewer_item_affinity": books.reviewer_item_affinity,
+    "distinctive_words_by_book": books.distinctive_words_by_book,
     "validate_scoring_input": requests.validate_scoring_input,
     "request_validation_summary": requests.request_validation_summary,
     "run_leaderboard": runs.run_leaderboard,

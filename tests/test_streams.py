@@ -137,7 +137,7 @@ def test_score_stream_across_files_and_restart(spark, sf001):
         stream = request_stream.request_stream(spark, inbox)
         request_stream.score_requests(stream, model, f"{out}/scored", f"{out}/quarantine",
                                       f"{out}/_checkpoint").awaitTermination()
-        return request_stream.read_result(spark, f"{out}/scored")
+        return request_stream.read_result(spark, f"{out}/scored", request_stream.SCORED)
 
     staged_inbox, staged_out = f"{base}/inbox_a", f"{base}/out_a"
     parts[0].coalesce(1).write.parquet(f"{staged_inbox}/f0")
