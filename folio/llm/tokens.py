@@ -14,8 +14,8 @@ from collections.abc import Iterable
 
 import numpy as np
 
-# Words kept per worker before the store starts afresh.
-KEPT_WORDS = 600_000
+# New words per worker before those not met since the last time are dropped.
+KEPT_WORDS = 300_000
 
 # Letters that stand for themselves under composition, lower-casing and splitting.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
@@ -46,42 +46,52 @@ def tokenizer_version(definition: str) -> str:
 
 
 class _Words(dict):
-    """word -> its ids (packed) or their number, worked out when first met."""
+    """word -> its ids (packed) or their number, worked out when first met.
+
+    Most words of a large table are rare. Every so often all words become
+    ``old``; only those met again return, so the store stays small and keeps
+    the frequent ones.
+    """
 
     def __init__(self, definition: str, lower: bool):
         super().__init__()
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.lower = lower
+        self.old: dict = {}
 
     def letters(self, word: str) -> list[int]:
         word = word.lower() if self.lower else word
         spelled = word.encode("utf-8").decode("latin-1").translate(_BYTE_LETTERS)
-        return [t.id for t in self.tokenizer.model.tokenize(spelled)]
+        return [t.id for t in self.model.tokenize(spelled)]
 
     def whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def make_room(self) -> None:
         if len(self) > KEPT_WORDS:
+            self.old = dict(self)
             self.clear()
 
+    def __missing__(self, word):
+        found = self.old.get(word)
+        self[word] = found = self.work_out(word) if found is None else found
+        return found
+
 
 class _PackedWords(_Words):
     """Words as UTF-8 bytes -> little-endian unsigned 32-bit ids."""
 
-    def __missing__(self, word: bytes) -> bytes:
+    def work_out(self, word: bytes) -> bytes:
         text = word.decode("utf-8")
         match = _WORD.fullmatch(text)
         if match is None:
-            ids = np.array(self.whole(text), "<u4").tobytes()
-        elif match[2]:
-            ids = self[match[1].encode("utf-8")] + np.array(self.whole(match[2]), "<u4").tobytes()
-        else:
-            ids = np.array(self.letters(text), "<u4").tobytes()
-        self[word] = ids
-        return ids
+            return np.array(self.whole(text), "<u4").tobytes()
+        if match[2]:
+            return self[match[1].encode("utf-8")] + self[match[2].encode("utf-8")]
+        return np.array(self.letters(text), "<u4").tobytes()
 
     def pack(self, text: str) -> bytes:
         self.make_room()
@@ -93,16 +103,11 @@ class _PackedWords(_Words):
 class _CountedWords(_Words):
     """Words with the space before them -> number of ids."""
 
-    def __missing__(self, word: str) -> int:
+    def work_out(self, word: str) -> int:
         match = _WORD.fullmatch(word)
         if match is None:
-            n = len(self.whole(word))
-        elif match[2]:
-            n = self[match[1]] + len(self.whole(match[2]))
-        else:
-            n = len(self.letters(word))
-        self[word] = n
-        return n
+            return len(self.whole(word))
+        return self[match[1]] + self[match[2]] if match[2] else len(self.letters(word))
 
     def count(self, text: str) -> int:
         self.make_room()
@@ -112,6 +117,11 @@ class _CountedWords(_Words):
                 + text.count("\n") * self["\n"])
 
 
+def forget_words() -> None:
+    """Drop this worker's stores, once tasks of another kind run here."""
+    _STORES.clear()
+
+
 _STORES: dict[tuple[type, str], _Words] = {}
 
 
