@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from folio.llm.common import filled
+from folio.llm.common import filled, lean
 from folio.workers import ship_package
 
 # Items sent to the tasks at a time; more items mean more passes.
@@ -62,10 +62,11 @@ def closest(item: str, text: str) -> tuple[int, int]:
 class Matcher:
     """Items prepared for one pass over many texts."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_chars: int):
         import ahocorasick
 
-        self.items = [(number, text, int(len(text) * error_rate)) for number, text in items]
+        self.min_chars = min_chars
+        self.items = [(number, text, int(len(text) * error_rate) if len(text) >= min_chars else 0) for number, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for i, (_, text, errors) in enumerate(self.items):
             for offset, piece in cut_pieces(text, errors):
@@ -86,6 +87,8 @@ class Matcher:
                 start = last + 1 - length - offset
                 if i in done or tried.get(i) == start:
                     continue
+                if len(item) < self.min_chars and (text[max(0, start - 1):start].isalnum() or text[last + 1:last + 2].isalnum()):
+                    continue
                 tried[i] = start
                 begin = max(0, start - errors)
                 distance, end = closest(item, text[begin:start + len(item) + errors])
@@ -101,9 +104,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
     edit ``distance`` (at most ``error_rate`` of the item's characters) and
     ``end``, where the match ends in the plain text.
 
-    Case and white space do not count. Null and empty texts hold nothing;
-    items under ``min_chars`` plain characters say too little to be matched
-    and are left out. Repeated documents and items are each reported. Items
+    Case and white space do not count. Null and empty texts hold nothing.
+    Items under ``min_chars`` plain characters must occur unchanged, not
+    inside a longer word; those of one or two words are everyday phrases and
+    aren't looked for. Repeated documents and items are each reported. Items
     go to the tasks in blocks of a fixed number, documents are never shuffled.
     """
     spark = docs.sparkSession
@@ -117,12 +121,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
     found = spark.createDataFrame([], schema)
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        wanted = [(row["item"], text) for row in rows if len(text := plain(row["text"])) >= min_chars]
+        wanted = [(row["item"], text) for row in rows if len((text := plain(row["text"])).split()) > 2 or len(text) >= min_chars]
         if wanted:
             shared = spark.sparkContext.broadcast(wanted)
 
             def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-                matcher = Matcher([(i, text) for i, (_, text) in enumerate(shared.value)], error_rate)
+                matcher = Matcher([(i, text) for i, (_, text) in enumerate(shared.value)], error_rate, min_chars)
                 for batch in batches:
                     hits = [(at, shared.value[i][0], distance, end) for at, text in enumerate(batch["text"].to_pylist())
                             for i, distance, end in matcher.matches(text)]
@@ -131,5 +135,5 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
                         [batch["id"].take(pa.array(at, pa.int64())), pa.array(item, item_type),
                          pa.array(distance, pa.int32()), pa.array(end, pa.int64())], names=["id", "item", "distance", "end"])
 
-            found = found.unionByName(source.mapInArrow(search, schema))
+            found = found.unionByName(source.mapInArrow(lean(search), schema))
     return found.select(F.col("id").alias(id_col), F.col("item").alias(item_id_col), "distance", "end")

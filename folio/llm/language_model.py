@@ -270,7 +270,10 @@ def fit_partial_match(docs: DataFrame, order: int = 4, least: int = 3, text_col:
                    .groupBy("gram").agg(F.sum("n").alias("n")))
     total = grams.agg(F.sum("n")).first()[0]
     if not total:
-        raise ValueError("no text to learn from")
+        # Nothing to learn from: all that is known is that texts end.
+        end, one = np.array([END], np.uint64), np.array([1])
+        return PartialMatchTrie(order, least, near, 1, grams.withColumn("part", F.lit(0).cast("long")),
+                                [(end, one)], [(np.zeros(1, np.uint64), one)])
 
     def frequent(shift: int, size: int) -> tuple[np.ndarray, np.ndarray]:
         part = F.shiftright("gram", shift).bitwiseAND(F.lit(2 ** (8 * size) - 1))
