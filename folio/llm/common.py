@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folio.llm.hashing import forget_powers
+from folio.llm.tokens import forget_words
 from folio.operators.group_stats import materialize
 from folio.sources.tables import read_table
 
@@ -16,6 +23,32 @@ WORD_GAP = r"[\x20\x09-\x0D]+"
 BROADCAST_ROWS = 200_000
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def release_memory() -> None:
+    """Hand memory that this Python process no longer uses back to the system,
+    and let Spark's driver forget frames that nothing refers to."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def lean(work: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """``work`` on Arrow batches that gives its memory back when the task
+    ends. Spark keeps Python workers for later tasks, and what one operator
+    leaves behind would add up over a chain of them."""
+
+    def run(batches: Batches) -> Batches:
+        yield from work(batches)
+        forget_words()
+        forget_powers()
+        release_memory()
+
+    return run
+
+
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 

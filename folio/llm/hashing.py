@@ -38,6 +38,11 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(ones), np.cumprod(back)
 
 
+def forget_powers() -> None:
+    """Drop the tables of powers, some 60 MB."""
+    _powers.cache_clear()
+
+
 class Buffer:
     """Bytes whose substrings can be hashed."""
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.llm.common import filled
+from folio.llm.common import filled, lean, release_memory
 from folio.workers import ship_package
 
 # Hashed byte triples describe the wording, pairs of character kinds the form.
@@ -75,6 +75,9 @@ class NeighbourModel:
         """Share of label 1 among the nearest vectors, weighted by similarity."""
         texts = list(texts)
         k = min(self.neighbours, len(self.labels))
+        if not k:
+            yield from [1.0] * len(texts)
+            return
         for start in range(0, len(texts), block):
             near = self.latent(text_statistics(texts[start:start + block])) @ self.vectors.T
             top = np.argpartition(-near, k - 1, axis=1)[:, :k]
@@ -86,7 +89,8 @@ def fit_neighbours(labelled: DataFrame, dimensions: int = 48, neighbours: int =
                    text_col: str = "text", label_col: str = "label") -> NeighbourModel:
     """Fit on a bounded sample of labelled documents, as
     :func:`labelled_documents` picks it (label 0 or 1; rows without a label
-    are ignored). Only their statistics reach the driver."""
+    are ignored). Only their statistics reach the driver. Without any, there
+    is nothing to hold against a document, and all score 1."""
     ship_package(labelled.sparkSession)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,9 +100,10 @@ def fit_neighbours(labelled: DataFrame, dimensions: int = 48, neighbours: int =
 
     rows = (labelled.filter(F.col(label_col).isNotNull())
             .select(F.col(label_col).cast("double").alias("label"), filled(text_col).alias("text"))
-            .mapInArrow(measure, "label double, row binary").collect())
+            .mapInArrow(lean(measure), "label double, row binary").collect())
     if not rows:
-        raise ValueError("no labelled documents to learn from")
+        none = np.zeros((SIZE, 0), np.float32)
+        return NeighbourModel(np.zeros(SIZE, np.float32), none, np.zeros((0, 0)), np.zeros(0), neighbours)
     labels = np.array([row["label"] for row in rows])
     seen = np.array([np.frombuffer(row["row"], np.float32) for row in rows])
     del rows
@@ -108,7 +113,10 @@ def fit_neighbours(labelled: DataFrame, dimensions: int = 48, neighbours: int =
     basis = np.random.default_rng(0).standard_normal((SIZE, dimensions)).astype(np.float32)
     for _ in range(8):
         basis = np.linalg.qr(seen.T @ (seen @ basis))[0]
-    return NeighbourModel(centre, basis, _unit(seen @ basis), labels, neighbours)
+    vectors = _unit(seen @ basis)
+    del seen
+    release_memory()
+    return NeighbourModel(centre, basis, vectors, labels, neighbours)
 
 
 def score_quality(docs: DataFrame, model: NeighbourModel, threshold: float = 0.7,
@@ -128,7 +136,7 @@ def score_quality(docs: DataFrame, model: NeighbourModel, threshold: float = 0.7
                 [batch["id"], pa.array(shared.value.scores(batch["text"].to_pylist()), pa.float64())], names=["id", "score"])
 
     source = docs.select(F.col(id_col).alias("id"), filled(text_col).alias("text"))
-    return (source.mapInArrow(score, f"id {source.schema['id'].dataType.simpleString()}, score double")
+    return (source.mapInArrow(lean(score), f"id {source.schema['id'].dataType.simpleString()}, score double")
             .select(F.col("id").alias(id_col), "score", (F.col("score") >= threshold).cast("int").alias("predicted")))
 
 
