@@ -8,13 +8,6 @@ from pyspark.sql import functions as F
 from folio.operators.group_stats import materialize
 
 
-def star_edges(groups: DataFrame, members: str) -> DataFrame:
-    """Edges from each member of a group to the group's smallest member:
-    k - 1 edges per group of k, never all pairs."""
-    return (groups.select(F.array_min(members).alias("dst"), F.explode(members).alias("src"))
-            .filter(F.col("src") != F.col("dst")).distinct())
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` (smallest node of its component) for every node
     on an edge.

@@ -20,7 +20,7 @@ from folio.operators.review_features import recommendation_features as add_recom
 from folio.operators.review_features import text_features
 from folio.session import output_path
 from folio.sources.sinks import write_parquet
-from folio.sources.tables import read_reviews
+from folio.sources.tables import read_reviews, read_table
 
 # Fixed as-of date for "days since review" in published tables, so reruns agree.
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -205,35 +205,34 @@ def reviewer_activity_sessions(spark: SparkSession, tables_dir: str, gap_days: i
 
 
 def cross_edition_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reviews that appear under more than one item (the same reviewer, time
-    and text filed under another edition): one row per repeated review with
-    its items, in ascending order, and its number of rows.
-
-    The grouping key includes the text, so rows are combined on the map
-    side before the shuffle; a review copied very many times still reaches
-    the reduce side as one partial row per partition.
+    """Reviews filed under more than one edition of a work (the same
+    reviewer, time and text): one row per repeated review with its items, in
+    ascending order, and its number of rows. Equal texts on different works,
+    often stock phrases, are no repeats.
+
+    Only reviews of works with several editions are grouped. The grouping
+    key includes the text, so rows are combined on the map side before the
+    shuffle.
     """
     reviews = read_reviews(spark, tables_dir).filter(
         F.col("reviewerID").isNotNull() & F.col("reviewText").isNotNull()
         & F.col("unixReviewTime").isNotNull() & F.col("asin").isNotNull())
-    groups = reviews.groupBy("reviewerID", "unixReviewTime", "reviewText").agg(
-        F.array_sort(F.collect_set("asin")).alias("asins"), F.count(F.lit(1)).alias("rows"))
+    works = item_editions(spark, tables_dir).select("asin", "work_id")
+    groups = (attach_by_key(reviews, works, "asin", null_key_matches=False).filter(F.col("work_id").isNotNull())
+              .groupBy("work_id", "reviewerID", "unixReviewTime", "reviewText").agg(
+                  F.array_sort(F.collect_set("asin")).alias("asins"), F.count(F.lit(1)).alias("rows")))
     return (groups.filter(F.size("asins") > 1)
             .select("reviewerID", "unixReviewTime", "reviewText", "asins",
                     F.size("asins").alias("editions"), "rows"))
 
 
 def item_editions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Items grouped into works: items that share a repeated review (see
-    :func:`cross_edition_repeats`) are editions of one work, transitively.
-    One row per such item with the work id (its smallest asin) and the
-    number of editions of the work."""
-    from folio.operators.graph import connected_components, star_edges
-
-    comps = connected_components(star_edges(cross_edition_repeats(spark, tables_dir), "asins"))
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("editions"))
-    return comps.join(sizes, "component").select(F.col("node").alias("asin"), F.col("component").alias("work_id"),
-                                                 "editions")
+    """Catalogued items whose work has several editions: each with the
+    smallest asin of its work as ``work_id`` and the number of editions."""
+    listed = read_table(spark, tables_dir, "book_editions").filter(F.col("work_id").isNotNull()).select("asin", "work_id").distinct()
+    works = (listed.groupBy("work_id").agg(F.min("asin").alias("first"), F.count(F.lit(1)).alias("editions"))
+             .filter(F.col("editions") > 1))
+    return listed.join(works, "work_id").select("asin", F.col("first").alias("work_id"), "editions")
 
 
 def reviewer_rating_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,8 +284,8 @@ def seasonal_rating_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _work_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Review rows with the work of their item (an unlinked item is its own
-    work), valid rating ``r`` and helpful ratio ``hr``."""
+    """Review rows with the work of their item (an item without other editions is
+    its own work), valid rating ``r`` and helpful ratio ``hr``."""
     works = item_editions(spark, tables_dir).select("asin", "work_id")
     rows = read_reviews(spark, tables_dir).filter(F.col("asin").isNotNull()).select(
         "asin", "reviewerID", "unixReviewTime", "reviewText",

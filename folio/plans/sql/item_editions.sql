@@ -1,19 +1,6 @@
-WITH RECURSIVE groups AS (
-  SELECT list_distinct(list(asin)) AS asins
-  FROM book_reviews
-  WHERE reviewerID IS NOT NULL AND reviewText IS NOT NULL AND unixReviewTime IS NOT NULL AND asin IS NOT NULL
-  GROUP BY reviewerID, unixReviewTime, reviewText
-  HAVING len(list_distinct(list(asin))) > 1
-), edges AS (
-  SELECT DISTINCT a, list_min(asins) AS b FROM (SELECT unnest(asins) AS a, asins FROM groups) WHERE a <> list_min(asins)
-), links AS (
-  SELECT a, b FROM edges UNION SELECT b, a FROM edges
-), reach(node, other) AS (
-  SELECT DISTINCT a, a FROM links
-  UNION
-  SELECT r.node, l.b FROM reach r JOIN links l ON r.other = l.a
-), comps AS (
-  SELECT node, min(other) AS component FROM reach GROUP BY node
+WITH works AS (
+  SELECT asin, min(asin) OVER (PARTITION BY work_id) AS work_id, count(*) OVER (PARTITION BY work_id) AS editions
+  FROM (SELECT DISTINCT asin, work_id FROM book_editions WHERE work_id IS NOT NULL)
 )
-SELECT node AS asin, component AS work_id, CAST(count(*) OVER (PARTITION BY component) AS BIGINT) AS editions
-FROM comps
+SELECT asin, work_id, CAST(editions AS BIGINT) AS editions
+FROM works WHERE editions > 1
