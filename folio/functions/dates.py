@@ -33,10 +33,15 @@ def days_since(date_col, as_of: dt.date | str | None = None) -> Column:
     return F.datediff(ref, _col(date_col))
 
 
-def review_month(review_time) -> Column:
-    """Month of a ``M d, yyyy`` text date; one- or two-digit month and day.
+def text_date(review_time) -> Column:
+    """Date of a ``M d, yyyy`` text; one- or two-digit month and day.
     Invalid dates give null."""
-    return F.month(F.try_to_date(_col(review_time), "M d, yyyy"))
+    return F.try_to_date(_col(review_time), "M d, yyyy")
+
+
+def review_month(review_time) -> Column:
+    """Month of a text date as :func:`text_date` reads it."""
+    return F.month(text_date(review_time))
 
 
 def month_start(date_col) -> Column:

@@ -46,16 +46,20 @@ def with_occurrence(df: DataFrame, chunk: int = COPIES_PER_CHUNK, max_broadcast_
     cols = df.columns
     rows = df.withColumn("_digest", row_digest(cols))
     repeated = materialize(rows.groupBy("_digest").agg(F.count(F.lit(1)).alias("_copies"))
-                           .filter(F.col("_copies") > 1).select("_digest"))
-    side = F.broadcast(repeated) if repeated.count() <= max_broadcast_rows else repeated.hint("merge")
+                           .filter(F.col("_copies") > 1))
+    n_repeated, most = repeated.agg(F.count(F.lit(1)), F.max("_copies")).first()
+    if not n_repeated:
+        return df.withColumn(OCCURRENCE, F.lit(1).cast("long"))
+    digests = repeated.select("_digest")
+    side = F.broadcast(digests) if n_repeated <= max_broadcast_rows else digests.hint("merge")
     single = rows.join(side, "_digest", "left_anti").select(*cols, F.lit(1).cast("long").alias(OCCURRENCE))
     counted = (rows.join(side, "_digest", "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
                .withColumn("_start", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"), F.lit(chunk).cast("long")))))
-    # A row with very many copies is expanded in chunks, each in a task of its own choosing.
-    few = counted.filter(F.col("_copies") <= chunk)
-    many = counted.filter(F.col("_copies") > chunk).repartition(F.col("_start"))
+    if most > chunk:
+        # Rows with very many copies are expanded in chunks spread over tasks.
+        counted = counted.repartition(*cols, "_start")
     numbers = F.sequence(F.col("_start"), F.least(F.col("_copies"), F.col("_start") + (chunk - 1)))
-    return single.unionByName(few.unionByName(many).select(*cols, F.explode(numbers).alias(OCCURRENCE)))
+    return single.unionByName(counted.select(*cols, F.explode(numbers).alias(OCCURRENCE)))
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

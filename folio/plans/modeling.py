@@ -330,11 +330,13 @@ def train_hashed(rows: DataFrame, seed: int = 42) -> tuple[PipelineModel, DataFr
                     class_index("rating").alias("label"))
             .persist())
     train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
+    train_rows = train.count()
+    train = fit_partitions(train, train_rows)
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                             maxIter=100, regParam=0.01).fit(train)
     pred = _predict(lr, test, 1)
     acc = evaluation.accuracy(pred, "rating", "predicted").first()
-    counts = {"train_rows": train.count(), "test_rows": test.count(), "accuracy": acc["accuracy"]}
+    counts = {"train_rows": train_rows, "test_rows": test.count(), "accuracy": acc["accuracy"]}
     data.unpersist()
     return PipelineModel(stages=list(features.stages) + [lr]), pred, counts
 

@@ -12,7 +12,7 @@ from folio.functions.dates import month_start, review_date
 from folio.functions.ratings import rating_label, round_scaled, valid_rating
 from folio.functions.text import blank_markup_text as blank_markup
 from folio.functions.votes import VOTES_PATTERN, helpful_ratio, helpful_votes, total_votes, votes_matched
-from folio.operators import filters
+from folio.operators import audit, filters
 from folio.operators.enrichment import enrich
 from folio.operators.group_stats import attach_by_key, rating_stats
 from folio.operators.ranking import top_k
@@ -226,6 +226,16 @@ def cross_edition_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.size("asins").alias("editions"), "rows"))
 
 
+def audit_raw_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The check before enrichment: per column of the raw reviews, how many
+    values are missing, blank, invalid and different. Every invalid value is
+    written to the table ``review_audit_findings`` with its column and row."""
+    reviews = read_reviews(spark, tables_dir)
+    values = audit.check_values(reviews)
+    write_parquet(values.filter("invalid").select("column_name", "_c0", "value"), output_path(spark, "review_audit_findings"))
+    return audit.audit_columns(reviews, values)
+
+
 def item_editions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogued items whose work has several editions: each with the
     smallest asin of its work as ``work_id`` and the number of editions."""
