@@ -8,13 +8,14 @@ through one shuffle per key and put a hot key in one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions.ratings import round_half_even, valid_rating
-from folio.session import ensure_checkpoint_dir
+from folio.session import ensure_checkpoint_dir, scratch_path
 
 # Largest statistics table that is broadcast to every task. Above it the
 # join is a sort-merge join, whose skewed partitions adaptive execution splits.
@@ -23,21 +24,40 @@ MAX_BROADCAST_ROWS = 2_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing to the session's reliable checkpoint folder
-    (the cluster's ``spark.checkpoint.dir``; a folder is set only if none is).
-    Shuffle files of the step are deleted once its rows are stored."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Plans made meanwhile delete their shuffle files once they have run."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        # The setting holds for frames made while it is on.
-        return df.select("*").checkpoint(eager=True)
+        yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage by writing to the session's reliable checkpoint folder
+    (the cluster's ``spark.checkpoint.dir``; a folder is set only if none is).
+    Shuffle files of the step are deleted once its rows are stored."""
+    ensure_checkpoint_dir(df.sparkSession)
+    with _dropping_shuffles(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)
+
+
+def stage_table(df: DataFrame) -> DataFrame:
+    """Cut lineage by writing a table beside the checkpoints and reading it.
+
+    For results that a loop joins again and again: a checkpoint keeps the
+    planner's size estimate, which every join multiplies until the number
+    itself fills the driver's memory. A table has the size of its files.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    with _dropping_shuffles(spark):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def attach_by_key(rows: DataFrame, stats: DataFrame, key: str,
                   max_broadcast_rows: int = MAX_BROADCAST_ROWS,
                   null_key_matches: bool = True) -> DataFrame:

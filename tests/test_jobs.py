@@ -135,3 +135,15 @@ def test_connected_components_long_chain(spark):
     got = connected_components(edges).collect()
     assert len(got) == n
     assert {r.component for r in got} == {"v000"}
+
+
+def test_staged_tables_keep_size_estimates_small(spark):
+    from folio.operators.group_stats import stage_table
+
+    rows = spark.range(10)
+    for _ in range(6):
+        rows = stage_table(rows.join(rows.withColumnRenamed("id", "other"), F.col("id") == F.col("other")).select("id"))
+    rows.createOrReplaceTempView("staged_rows")
+    plan = spark.sql("EXPLAIN COST SELECT * FROM staged_rows").first()[0]
+    assert rows.count() == 10
+    assert not any(unit in plan for unit in ("GiB", "TiB", "PiB", "EiB", "E+"))
