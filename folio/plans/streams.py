@@ -1,6 +1,6 @@
 """Stream jobs over the request feed and the landed-file listing.
 
-Each job streams the table's Parquet file, runs until everything available
+Each job streams the table's Parquet files, runs until everything available
 is processed (``availableNow``) and returns the output table. Rerunning a
 job resumes from its checkpoint: nothing is counted or written twice.
 """
@@ -14,7 +14,7 @@ from folio.operators.model_store import current_path
 from folio.plans.modeling import fit_fallback
 from folio.plans.reviews import DEFAULT_AS_OF
 from folio.session import state_path
-from folio.sources.tables import read_table
+from folio.sources.tables import read_table, stream_path
 from folio.streaming import landing as landing_stream
 from folio.streaming import requests as request_stream
 
@@ -48,7 +48,7 @@ def score_review_stream(spark: SparkSession, tables_dir: str, model_path: str |
 def rating_distribution_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count of landed reviews per star rating as files arrive."""
     root = state_path(spark, "streams/rating_counts", tables_dir)
-    stream = landing_stream.landing_stream(spark, tables_dir, binary_files=False, file_glob="review_files.parquet")
+    stream = landing_stream.landing_stream(spark, stream_path(tables_dir, "review_files"), binary_files=False)
     landing_stream.count_ratings(stream, f"{root}/counts", f"{root}/quarantine",
                                  f"{root}/_checkpoint").awaitTermination()
     return landing_stream.rating_totals(spark, f"{root}/counts")

@@ -157,3 +157,10 @@ def test_score_stream_across_files_and_restart(spark, sf001):
     batch = modeling.score_requests_with_fallback(spark, sf001)
     valid_ids = {r.request_id for r in whole.collect()}
     assert _rows(batch.filter(F.col("request_id").isin(list(valid_ids))), cols) == _rows(whole, cols)
+
+
+def test_rating_stream_reads_a_table_of_several_files(spark, tmp_path):
+    rows = [(f"{n}.csv", datetime(2025, 1, 1), 20, b"overall,asin\n%d.0,a\n5.0,b\n" % n) for n in (1, 2)]
+    (spark.createDataFrame(rows, "path string, modificationTime timestamp, length long, content binary")
+     .write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/review_files.parquet"))
+    assert _rows(streams.rating_distribution_stream(spark, str(tmp_path)), ["rating", "reviews"]) == [(1, 1), (2, 1), (5, 2)]
