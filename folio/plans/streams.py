@@ -22,7 +22,7 @@ from folio.streaming import requests as request_stream
 def validate_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine invalid requests from the request feed, once per request."""
     root = state_path(spark, "streams/validate_requests", tables_dir)
-    stream = request_stream.request_stream(spark, tables_dir, "review_requests.parquet")
+    stream = request_stream.request_stream(spark, stream_path(tables_dir, "review_requests"), "*")
     request_stream.validate_requests(stream, f"{root}/quarantine", f"{root}/_checkpoint").awaitTermination()
     return request_stream.read_result(spark, f"{root}/quarantine", request_stream.QUARANTINED)
 

@@ -159,8 +159,20 @@ def test_score_stream_across_files_and_restart(spark, sf001):
     assert _rows(batch.filter(F.col("request_id").isin(list(valid_ids))), cols) == _rows(whole, cols)
 
 
+def _request_folder(spark, folder):
+    """Three requests, made up for the test, in a table of three files."""
+    rows = [(n, 1, datetime(2025, 1, 1), datetime(2025, 1, 1), text) for n, text in enumerate(["A great book", None, "Too long"])]
+    (spark.createDataFrame(rows, "request_id long, batch_id long, sent_at timestamp, received_at timestamp, text string")
+     .repartition(3, "request_id").write.option("maxRecordsPerFile", 1).parquet(f"{folder}/review_requests.parquet"))
+
+
 def test_rating_stream_reads_a_table_of_several_files(spark, tmp_path):
     rows = [(f"{n}.csv", datetime(2025, 1, 1), 20, b"overall,asin\n%d.0,a\n5.0,b\n" % n) for n in (1, 2)]
     (spark.createDataFrame(rows, "path string, modificationTime timestamp, length long, content binary")
      .write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/review_files.parquet"))
     assert _rows(streams.rating_distribution_stream(spark, str(tmp_path)), ["rating", "reviews"]) == [(1, 1), (2, 1), (5, 2)]
+
+
+def test_validation_stream_reads_a_table_of_several_files(spark, tmp_path):
+    _request_folder(spark, tmp_path)
+    assert _rows(streams.validate_request_stream(spark, str(tmp_path)), ["request_id", "reject_reason"]) == [(1, "null_text")]
