@@ -176,3 +176,9 @@ def test_rating_stream_reads_a_table_of_several_files(spark, tmp_path):
 def test_validation_stream_reads_a_table_of_several_files(spark, tmp_path):
     _request_folder(spark, tmp_path)
     assert _rows(streams.validate_request_stream(spark, str(tmp_path)), ["request_id", "reject_reason"]) == [(1, "null_text")]
+
+
+def test_scoring_stream_reads_a_table_of_several_files(spark, sf001, tmp_path):
+    _request_folder(spark, tmp_path)
+    read_table(spark, sf001, "seed_corpus").write.parquet(f"{tmp_path}/seed_corpus.parquet")
+    assert _rows(streams.score_review_stream(spark, str(tmp_path)), ["request_id"]) == [(0,), (2,)]
