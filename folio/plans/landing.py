@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators.enrichment import enrich
+from folio.operators.group_stats import stage_table
 from folio.plans.reviews import DEFAULT_AS_OF
 from folio.session import output_path, scratch_path
 from folio.sources import landed
@@ -29,11 +30,12 @@ def stage_records(spark: SparkSession, files: DataFrame, kinds=("csv", "zip"),
 
 def land_files(spark: SparkSession, files: DataFrame, output: str, quarantine_output: str) -> DataFrame:
     """Write well-formed records as typed Parquet and everything rejected to
-    a quarantine table; return the landed rows."""
+    a quarantine table; return the landed rows. They are read from the staged
+    records, so they stay readable when a later run replaces the tables."""
     staged = stage_records(spark, files)
     write_parquet(landed.quarantine(staged), quarantine_output)
     write_parquet(landed.landed_reviews(staged), output)
-    return spark.read.parquet(output)
+    return landed.landed_reviews(staged)
 
 
 def land_review_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,11 +61,12 @@ def check_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_landed_review_files(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Land the files, then enrich all landed rows together exactly as the
-    flagship enrichment does, keeping file and record for traceability."""
+    flagship enrichment does, keeping file and record for traceability. The
+    result is this run's own, whatever later runs write to the table."""
     rows = land_review_files(spark, tables_dir)
-    out = output_path(spark, "enriched_landed_reviews")
-    write_parquet(enrich(rows, as_of, keep=["source_path", "record_no"]), out)
-    return spark.read.parquet(out)
+    enriched = stage_table(enrich(rows, as_of, keep=["source_path", "record_no"]))
+    write_parquet(enriched, output_path(spark, "enriched_landed_reviews"))
+    return enriched
 
 
 def csv_scan_typed(spark: SparkSession, tables_dir: str) -> DataFrame:

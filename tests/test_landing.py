@@ -186,3 +186,15 @@ def test_file_check_agrees_with_landing_and_stops_without_usable_files(spark, sf
     listing(spark, [("/note.txt", b"x")]).write.parquet(str(tmp_path / "review_files.parquet"))
     with pytest.raises(ValueError, match="no landed file"):
         landing.check_landed_files(spark, str(tmp_path))
+
+
+def test_results_outlive_a_later_run(spark, tmp_path):
+    def folder(name, rating):
+        rows = [(f"{name}.csv", None, 20, f"overall,asin\n{rating},a\n".encode())]
+        spark.createDataFrame(rows, "path string, modificationTime timestamp, length long, content binary").write.parquet(f"{tmp_path}/{name}/review_files.parquet")
+        return f"{tmp_path}/{name}"
+
+    first, second = folder("first", 1.0), folder("second", 2.0)
+    landed_rows, enriched = landing.land_review_files(spark, first), landing.enrich_landed_review_files(spark, first)
+    landing.enrich_landed_review_files(spark, second)
+    assert [r["overall"] for r in landed_rows.collect()] == [r["overall"] for r in enriched.collect()] == [1.0]
