@@ -9,9 +9,11 @@ rows independently, with no shuffle, and saves with Spark ML persistence.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import (
     HashingTF,
@@ -38,6 +40,8 @@ WORD_TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 # Vocabularies are collected to the driver to build the model, so their
 # size is bounded by this many terms.
 MAX_VOCABULARY = 1_000_000
+# Different terms whose counts a task holds.
+_TERMS_HELD = 1_000_000
 
 
 # Hashed features -----------------------------------------------------------
@@ -104,21 +108,59 @@ def word_terms(df: DataFrame, text_col: str = "reviewText", ngrams: int = 2,
     return PipelineModel(stages=word_token_stages(text_col, ngrams, stop_words)).transform(df)
 
 
+def _counted_terms(terms_col: str, by: Sequence[str]):
+    """Counts the terms of Arrow batches: one row per term and ``by`` values
+    for all that a task reads, or several if it meets very many terms."""
+    keys = [*by, "term"]
+
+    def count(batch: pa.RecordBatch) -> pa.Table:
+        terms = batch[terms_col]
+        found = terms.flatten().dictionary_encode(null_encoding="encode")
+        group = np.zeros(len(terms), np.int64)
+        for column in by:
+            values = batch[column].dictionary_encode(null_encoding="encode")
+            group = group * len(values.dictionary) + values.indices.to_numpy()
+        _, first, group = np.unique(group, return_index=True, return_inverse=True)
+        row = np.repeat(np.arange(len(terms)), terms.value_lengths().fill_null(0).to_numpy())
+        # Sorted by group, term and row, equal terms of a row are neighbours.
+        places = np.sort((group[row] * len(found.dictionary) + found.indices.to_numpy()) * len(terms) + row)
+        cells = places // max(1, len(terms))
+        starts = np.flatnonzero(np.diff(cells, prepend=-1))
+        new = np.append(0, np.cumsum(np.diff(places, prepend=-1) != 0))
+        ends = np.append(starts[1:], len(places))[:len(starts)]
+        group, term = np.divmod(cells[starts], max(1, len(found.dictionary)))
+        return pa.table([*(batch[column].take(pa.array(first[group])) for column in by), found.dictionary.take(pa.array(term)),
+                         pa.array(new[ends] - new[starts]), pa.array(ends - starts)], names=[*keys, "d", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted: list[pa.Table] = []
+        for batch in batches:
+            counted.append(count(batch))
+            if sum(part.num_rows for part in counted) > 2 * _TERMS_HELD:
+                counted = [_added(counted)]
+                if counted[0].num_rows > _TERMS_HELD:
+                    yield from counted.pop().to_batches()
+        if counted:
+            yield from _added(counted).to_batches()
+
+    def _added(parts: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(parts).group_by(keys, use_threads=False).aggregate([("d", "sum"), ("n", "sum")])
+        return sums.select([*keys, "d_sum", "n_sum"]).rename_columns([*keys, "d", "n"])
+
+    return run
+
+
 def term_statistics(docs: DataFrame, terms_col: str = "terms", by: Sequence[str] = ()) -> DataFrame:
     """``doc_freq`` and ``total_count`` per term, and per value of the ``by``
     columns if given, in one pass.
 
-    Each row emits (term, 1, 0) per occurrence and (term, 0, 1) per
-    distinct term; one aggregation, partially combined on the map side,
-    sums both, so frequent terms never concentrate raw rows in one task.
+    Tasks add up the terms they read before anything is shuffled, so what is
+    shuffled grows with the different terms, not with the text.
     """
-    occurrences = F.transform(F.col(terms_col), lambda t: F.struct(t.alias("term"), F.lit(1).alias("n"),
-                                                                    F.lit(0).alias("d")))
-    presence = F.transform(F.array_distinct(F.col(terms_col)),
-                           lambda t: F.struct(t.alias("term"), F.lit(0).alias("n"), F.lit(1).alias("d")))
-    return (docs.select(*by, F.inline(F.concat(occurrences, presence)))
-            .groupBy(*by, "term")
-            .agg(F.sum("d").cast("bigint").alias("doc_freq"), F.sum("n").cast("bigint").alias("total_count")))
+    schema = T.StructType([*(docs.schema[column] for column in by), T.StructField("term", T.StringType()),
+                           T.StructField("d", T.LongType()), T.StructField("n", T.LongType())])
+    return (docs.select(*by, terms_col).mapInArrow(_counted_terms(terms_col, by), schema)
+            .groupBy(*by, "term").agg(F.sum("d").alias("doc_freq"), F.sum("n").alias("total_count")))
 
 
 def fit_vocabulary(docs: DataFrame, min_df: int, max_features: int, terms_col: str = "terms") -> DataFrame:
@@ -203,7 +245,6 @@ def _entries_type(index_name: str, value_name: str) -> T.ArrayType:
 
 
 def _entries_batches(vector_col: str, keep: list[str], index_name: str, value_name: str, out_col: str):
-    import pyarrow as pa
     import pyarrow.compute as pc
 
     entry_type = pa.struct([pa.field(index_name, pa.int32()), pa.field(value_name, pa.float64())])

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from folio.operators import sampling
 from folio.operators.stop_words import ENGLISH_STOP_WORDS_318
 from folio.operators.text_features import (
+    _counted_terms,
     fit_tfidf,
     fit_vocabulary,
     hashed_token_stages,
+    term_statistics,
     VocabularyPreset,
     word_terms,
 )
@@ -35,6 +37,25 @@ def test_hashed_tokens_keep_leading_empty(spark):
     assert rows[1].filtered_words == ["end"]
 
 
+def test_term_statistics_by_group_against_brute_force(spark):
+    docs = [(2001, ["a", "b", "a"]), (2001, ["a"]), (None, ["b", "b"]), (2002, []), (2002, None), (2002, ["é", "a", "é"])]
+    expected = Counter()
+    for year, terms in docs:
+        expected.update((year, t, "total") for t in terms or [])
+        expected.update((year, t, "docs") for t in set(terms or []))
+    df = spark.createDataFrame(docs * 3, "year int, terms array<string>")
+    got = term_statistics(df.coalesce(1), by=["year"]).collect()
+    assert {(r.year, r.term): (r.doc_freq, r.total_count) for r in got} == {
+        (y, t): (3 * expected[y, t, "docs"], 3 * expected[y, t, "total"]) for y, t, _ in expected}
+    assert term_statistics(df.limit(0)).count() == 0
+
+
+def test_terms_are_added_up_before_the_shuffle(spark):
+    df = spark.range(20_000, numPartitions=1).select(F.array(F.lit("x"), F.lit("y")).alias("terms"))
+    counted = df.mapInArrow(_counted_terms("terms", []), "term string, d long, n long").collect()
+    assert sorted(tuple(r) for r in counted) == [("x", 20_000, 20_000), ("y", 20_000, 20_000)]
+
+
 def test_vocabulary_and_tfidf_against_brute_force(spark):
     docs = ["red apple red", "green apple", "red pear", "green green pear apple", "kiwi"]
     df = spark.createDataFrame([(d,) for d in docs], "reviewText string")
