@@ -82,3 +82,15 @@ def test_hashed_model_beats_majority(spark, sf01):
     _, pred, counts = modeling.train_hashed(rows)
     majority = pred.groupBy("rating").count().agg(F.max("count")).first()[0] / counts["test_rows"]
     assert counts["accuracy"] > majority
+
+
+def test_fitting_gives_every_slot_as_many_partitions(spark):
+    slots = spark.sparkContext.defaultParallelism
+    rows = spark.range(1000, numPartitions=8 * slots)
+
+    def partitions(n):
+        return modeling.fit_partitions(rows, n).rdd.getNumPartitions()
+
+    assert partitions(500) == 1
+    assert partitions(50_000 * slots) == slots
+    assert partitions(300_000 * slots) == 2 * slots
