@@ -47,14 +47,16 @@ def distinctive_words(reviews: DataFrame, editions: DataFrame, k: int = 10) -> D
     (book, word) counts before anything is compared, so a bestseller's words
     are as many rows as its vocabulary.
     """
-    valid = distinct_rows(filter_valid_reviews(reviews.filter(F.col("asin").isNotNull())))
+    usable = filter_valid_reviews(reviews.filter(F.col("asin").isNotNull()))
+    valid = distinct_rows(usable)
     words = F.array_distinct(F.regexp_extract_all(F.lower("reviewText"), F.lit(WORD_TOKEN_PATTERN), F.lit(0)))
     rows = with_book(valid.select("asin", words.alias("words")), editions)
     # The empty word stands for the review itself, so one pass counts both.
-    counts = (rows.select("book", "asin", F.explode(F.concat("words", F.array(F.lit("")))).alias("word"))
-              .groupBy("book", "word").agg(F.count(F.lit(1)).alias("mentions"), F.min("asin").alias("asin")))
-    counts = materialize(counts)
-    books = counts.filter("word = ''").select("book", "asin", F.col("mentions").alias("reviews"))
+    # Counting alone needs no sorted rows; a book's least asin is found apart.
+    counts = materialize(rows.select("book", F.explode(F.concat("words", F.array(F.lit("")))).alias("word"))
+                         .groupBy("book", "word").agg(F.count(F.lit(1)).alias("mentions")))
+    names = with_book(usable.select("asin").distinct(), editions).groupBy("book").agg(F.min("asin").alias("asin"))
+    books = counts.filter("word = ''").select("book", F.col("mentions").alias("reviews")).join(names, "book")
     n = books.agg(F.sum("reviews")).first()[0] or 0
     spread = counts.filter("word != ''").groupBy("word").agg(F.sum("mentions").alias("_everywhere"))
     found = counts.filter("word != '' and mentions > 1").select("book", "word", "mentions")
