@@ -5,6 +5,9 @@ import os
 import tempfile
 import unicodedata
 
+import numpy as np
+
+from folio.operators import sequences
 from folio.operators.sequences import encode_sequences
 from folio.plans.pipelines import export_preview
 from folio.sources.sinks import read_csv_preview
@@ -94,3 +97,25 @@ def test_encoding_matches_direct_wordpiece(spark, sf001):
         ids += [vocab["[PAD]"]] * (16 - len(ids))
         assert got[i][0] == ids, (t, got[i][0], ids)
         assert got[i][1] == [1 if x != vocab["[PAD]"] else 0 for x in ids]
+
+
+def test_each_word_is_tokenised_once(spark, sf001):
+    vocab = {r.token: r.token_id for r in spark.read.parquet(f"{sf001}/subword_vocab.parquet").collect()}
+    # Made-up texts with repeated words, runs of spaces, line breaks, marks after a space and a text without words.
+    texts = ["good  book, good\nstory", "a good \u0301book", "", "good book"]
+    words = sequences.WordPieces(vocab)
+    whole = [e.ids for e in words.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    for _ in range(2):
+        pieces, sizes = words.split(texts)
+        assert [list(own) for own in np.split(pieces, np.cumsum(sizes)[:-1])] == whole
+    assert words.number.keys() == {"good", "", "book,", "good\nstory", "a", "\u0301book", "book"}
+
+
+def test_embeddings_do_not_depend_on_other_rows(spark, sf001):
+    weights = sequences.read_weights(spark.read.parquet(f"{sf001}/encoder_weights.parquet"))
+    random = np.random.default_rng(1)
+    ids = random.integers(5, 400, (60, 40))
+    used = np.arange(40) < random.integers(2, 12, 60)[:, None]
+    together = sequences.embed_tokens(ids, used, weights)
+    alone = np.concatenate([sequences.embed_tokens(ids[i:i + 1], used[i:i + 1], weights) for i in range(60)])
+    assert (together == alone).all()
